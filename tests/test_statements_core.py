@@ -1,0 +1,29 @@
+"""Core jobs against their independent DuckDB statements over the sf0.01 tables."""
+
+from __future__ import annotations
+
+import pytest
+
+from orderlake import jobs, statements
+from support import assert_same_rows, data_dir, duck_rows, duckdb_over, spark_rows
+
+SCALE = "sf0.01"
+
+CORE = [
+    "clean_orders", "clean_raw_orders", "daily_revenue", "category_daily_revenue", "raw_daily_revenue",
+    "product_performance", "inventory_alerts", "returns_analysis", "cohort_retention", "daily_summary",
+    "completed_orders_wide", "category_revenue",
+]
+
+
+@pytest.fixture(scope="module")
+def duck():
+    return duckdb_over(data_dir(SCALE))
+
+
+@pytest.mark.parametrize("name", CORE)
+def test_job_matches_statement(spark, duck, name):
+    df = getattr(jobs, name)(spark, data_dir(SCALE))
+    expected = duck_rows(duck, statements.statement(name))
+    assert df.columns == [d[0] for d in duck.execute(statements.statement(name)).description]
+    assert_same_rows(spark_rows(df), expected, name)
