@@ -12,8 +12,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from orderlake.operators import cleaning, reports
+from orderlake.functions import to_date
+from orderlake.operators import cleaning, customers, quality, reports, sales, stock
 from orderlake.operators.joins import join_lookup
+from orderlake.session import warehouse_dir
 from orderlake.sources import tables
 
 
@@ -91,3 +93,198 @@ def daily_summary(spark: SparkSession, source_dir: str) -> DataFrame:
     clean = _clean(spark, source_dir)
     wanted = join_lookup(clean, dates.withColumnRenamed("run_day", "order_date"), "order_date", "left_semi")
     return reports.daily_summary(dates, reports.daily_revenue(wanted))
+
+
+# ---------------------------------------------------------------- customers
+
+def customer_cohorts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each customer's first clean order date, cohort month and first-day lines."""
+    return customers.customer_cohorts(_clean(spark, source_dir))
+
+
+def customer_lifetime_summary(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per customer: first and last date, orders, lines, units, net revenue, returns, active months."""
+    return customers.customer_lifetime_summary(_clean(spark, source_dir))
+
+
+def customer_rfm_segments(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Recency, frequency and monetary quintile scores for every customer."""
+    return customers.customer_rfm_segments(_clean(spark, source_dir))
+
+
+def daily_new_vs_returning_customers(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per order date, distinct customers split into first-time and returning buyers."""
+    return customers.daily_new_vs_returning_customers(_clean(spark, source_dir))
+
+
+def monthly_active_customers(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Distinct active customers per calendar month, split into new and returning."""
+    return customers.monthly_active_customers(_clean(spark, source_dir))
+
+
+def reactivated_customers(spark: SparkSession, source_dir: str,
+                          gap_days: int = customers.REACTIVATION_GAP_DAYS) -> DataFrame:
+    """Customers who buy again after more than ``gap_days`` without an order line."""
+    return customers.reactivated_customers(_clean(spark, source_dir), gap_days)
+
+
+def cohort_revenue_retention(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Net revenue per first-purchase cohort and month offset."""
+    return customers.cohort_revenue_retention(_clean(spark, source_dir))
+
+
+def guest_checkout_share(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Share of clean lines and revenue without a customer id, per order date."""
+    return customers.guest_checkout_share(_clean(spark, source_dir))
+
+
+def first_purchase_products(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Which products customers buy on their first day as customers."""
+    return customers.first_purchase_products(_clean(spark, source_dir))
+
+
+# ---------------------------------------------------------------- sales
+
+def top_products_per_category(spark: SparkSession, source_dir: str, k: int = sales.TOP_PER_CATEGORY) -> DataFrame:
+    """The ``k`` best-selling products by net revenue within each category."""
+    return sales.top_products_per_category(_clean(spark, source_dir), k)
+
+
+def product_daily_units(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Daily units, returns, net revenue and orders per product."""
+    return sales.product_daily_units(_clean(spark, source_dir))
+
+
+def category_return_rates(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Return rates per category, by lines and by units."""
+    return sales.category_return_rates(_clean(spark, source_dir))
+
+
+def monthly_category_revenue(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Lines, units, returns and net revenue per calendar month and category."""
+    return sales.monthly_category_revenue(_clean(spark, source_dir))
+
+
+def weekday_revenue_profile(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Net revenue per weekday and category, with the average per trading day."""
+    return sales.weekday_revenue_profile(_clean(spark, source_dir))
+
+
+def unknown_product_lines(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Products sold in clean lines that the catalogue does not list."""
+    return sales.unknown_product_lines(_clean(spark, source_dir), tables.products(spark, source_dir))
+
+
+def price_deviation(spark: SparkSession, source_dir: str) -> DataFrame:
+    """How far order prices depart from the catalogue list price, per listing."""
+    accepted = cleaning.accepted_lines(tables.daily_orders(spark, source_dir))
+    return sales.price_deviation(accepted, tables.products(spark, source_dir))
+
+
+def order_totals(spark: SparkSession, source_dir: str) -> DataFrame:
+    """One summary row per order."""
+    return sales.order_totals(_clean(spark, source_dir))
+
+
+def basket_size_distribution(spark: SparkSession, source_dir: str) -> DataFrame:
+    """How many orders have one, two, three or more clean lines."""
+    return sales.basket_size_distribution(_clean(spark, source_dir))
+
+
+def rolling_7_day_revenue(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Daily net revenue with a trailing seven-day total."""
+    return sales.rolling_revenue(daily_revenue(spark, source_dir))
+
+
+def day_over_day_revenue_change(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Change of daily net revenue against the previous date that had sales."""
+    return sales.day_over_day_change(daily_revenue(spark, source_dir))
+
+
+# ---------------------------------------------------------------- stock and catalogue
+
+def warehouse_stock_summary(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Stock totals, low-stock rows and data problems per warehouse code."""
+    return stock.warehouse_stock_summary(tables.inventory(spark, source_dir), tables.products(spark, source_dir))
+
+
+def orphan_inventory(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Stock rows whose product is missing from the catalogue."""
+    return stock.orphan_inventory(tables.inventory(spark, source_dir), tables.products(spark, source_dir))
+
+
+def stale_low_stock(spark: SparkSession, source_dir: str, as_of=None) -> DataFrame:
+    """Low-stock rows whose last restock is old or unknown, with catalogue names.
+
+    ``as_of`` defaults to the day of the latest daily file, the day the stock
+    snapshot describes.
+    """
+    if as_of is None:
+        latest = tables.daily_orders(spark, source_dir).agg(F.max("file_date")).first()[0]
+        as_of = to_date(latest) if latest else None
+    return stock.stale_low_stock(tables.inventory(spark, source_dir), tables.products(spark, source_dir), as_of)
+
+
+def duplicate_catalogue_listings(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Catalogue products listed more than once, with every listing shown."""
+    return stock.duplicate_catalogue_listings(tables.products(spark, source_dir))
+
+
+def stock_cover_days(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Days of stock left per stocked product at its recent sales rate."""
+    clean = _clean(spark, source_dir)
+    return stock.stock_cover_days(tables.inventory(spark, source_dir), clean, sales.latest_order_date(clean))
+
+
+# ---------------------------------------------------------------- input checks
+
+def validate_order_files(spark: SparkSession, source_dir: str, quarantine: str | None = None) -> DataFrame:
+    """Check every daily file before loading and accept or reject it.
+
+    Rows with malformed order dates are written, with their file, to ``quarantine``
+    (default: ``order_date_quarantine`` in the session's warehouse) for inspection.
+    """
+    orders = tables.daily_orders(spark, source_dir)
+    target = quarantine or f"{warehouse_dir(spark)}/order_date_quarantine"
+    quality.malformed_rows(orders).write.mode("overwrite").parquet(target)
+    return quality.validate_order_files(orders)
+
+
+def validate_raw_feed(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Profile the flat order feed before loading."""
+    return quality.validate_raw_feed(tables.raw_orders(spark, source_dir))
+
+
+def dedupe_order_lines(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Remove repeated order lines, keeping each line's first arrival."""
+    return quality.dedupe_order_lines(tables.daily_orders(spark, source_dir))
+
+
+def resent_lines(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Order lines that arrived in more than one daily file."""
+    return quality.resent_lines(tables.daily_orders(spark, source_dir))
+
+
+def file_arrival_latency(spark: SparkSession, source_dir: str) -> DataFrame:
+    """How long after its day each daily order file arrived."""
+    return quality.file_arrival_latency(tables.daily_orders(spark, source_dir))
+
+
+def late_line_report(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per order date, lines that came in their own day's file, a later one or an earlier one."""
+    return quality.late_line_report(cleaning.accepted_lines(tables.daily_orders(spark, source_dir)))
+
+
+def status_mix_per_day(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Counts of order lines per normalised status for each order date."""
+    return quality.status_mix_per_day(cleaning.accepted_lines(tables.daily_orders(spark, source_dir)))
+
+
+def off_date_lines(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Clean lines dated another day than their file, or undated, with days late."""
+    return quality.off_date_lines(_clean(spark, source_dir, keep=("file_date",)))
+
+
+def raw_category_summary(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per normalised category of the flat feed: lines, units, completed revenue, returns, cancellations."""
+    return quality.raw_category_summary(cleaning.clean_raw_orders(tables.raw_orders(spark, source_dir)))

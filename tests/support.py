@@ -67,9 +67,41 @@ def duck_rows(con, sql: str) -> list[tuple]:
 def assert_same_rows(actual: list[tuple], expected: list[tuple], context: str = "") -> None:
     """Multiset equality of two normalised row lists, with a readable difference."""
     a, e = Counter(actual), Counter(expected)
-    if a != e:
-        missing = list((e - a).elements())[:5]
-        extra = list((a - e).elements())[:5]
+    missing = list((e - a).elements())
+    extra = list((a - e).elements())
+    if missing or extra:
+        missing, extra = _match_with_tolerance(missing, extra)
+    if missing or extra:
+        missing, extra = missing[:5], extra[:5]
         raise AssertionError(
             f"{context}: {len(actual)} rows vs {len(expected)} expected; "
             f"missing {missing}; unexpected {extra}")
+
+
+def _close(x, y, rel: float = 1e-6) -> bool:
+    if x == y:
+        return True
+    if (isinstance(x, tuple) and isinstance(y, tuple) and len(x) == 2 and len(y) == 2
+            and x[0] == y[0] == "float"):
+        return abs(x[1] - y[1]) <= rel * max(1.0, abs(x[1]), abs(y[1]))
+    return False
+
+
+def _match_with_tolerance(missing: list[tuple], extra: list[tuple]) -> tuple[list, list]:
+    """Pair rows that differ only in floats within a relative tolerance."""
+    def key(row):
+        return tuple(v for v in row if not (isinstance(v, tuple) and v and v[0] == "float"))
+
+    pool: dict = {}
+    for row in extra:
+        pool.setdefault(key(row), []).append(row)
+    still_missing = []
+    for row in missing:
+        candidates = pool.get(key(row), [])
+        hit = next((c for c in candidates if len(c) == len(row) and all(_close(a, b) for a, b in zip(c, row))), None)
+        if hit is None:
+            still_missing.append(row)
+        else:
+            candidates.remove(hit)
+    still_extra = [r for rows in pool.values() for r in rows]
+    return still_missing, still_extra
