@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from orderlake.functions import to_date
 from orderlake.operators import cleaning, customers, quality, reports, sales, stock
 from orderlake.operators.joins import join_lookup
+from orderlake.plans import export, loading, nightly
 from orderlake.session import warehouse_dir
 from orderlake.sources import tables
 
@@ -288,3 +289,68 @@ def off_date_lines(spark: SparkSession, source_dir: str) -> DataFrame:
 def raw_category_summary(spark: SparkSession, source_dir: str) -> DataFrame:
     """Per normalised category of the flat feed: lines, units, completed revenue, returns, cancellations."""
     return quality.raw_category_summary(cleaning.clean_raw_orders(tables.raw_orders(spark, source_dir)))
+
+
+# ---------------------------------------------------------------- stored tables
+
+def _inputs(spark: SparkSession, source_dir: str):
+    return (tables.daily_orders(spark, source_dir), tables.products(spark, source_dir),
+            tables.inventory(spark, source_dir))
+
+
+def load_day(spark: SparkSession, source_dir: str, *, run_date, warehouse: str, on_missing: str = "skip") -> DataFrame:
+    """Load one day's order file; returns the stored clean rows of ``run_date`` after the load."""
+    orders, products, inventory = _inputs(spark, source_dir)
+    return loading.load_day(spark, orders, products, inventory, loading.Warehouse(warehouse), run_date,
+                            on_missing).day_rows
+
+
+def load_days(spark: SparkSession, source_dir: str, *, warehouse: str) -> DataFrame:
+    """Store, for every accepted daily file, its clean lines dated its own day."""
+    orders, products, inventory = _inputs(spark, source_dir)
+    return loading.load_days(spark, orders, products, inventory, loading.Warehouse(warehouse))
+
+
+def backfill_clean_orders(spark: SparkSession, source_dir: str, *, warehouse: str,
+                          batch_lines: int = loading.BACKFILL_BATCH_LINES) -> DataFrame:
+    """Build the stored clean table from every daily file, resumable after a stop."""
+    orders, products, inventory = _inputs(spark, source_dir)
+    return loading.backfill_clean_orders(spark, orders, products, inventory, loading.Warehouse(warehouse),
+                                         batch_lines)
+
+
+def replay_load_runs(spark: SparkSession, source_dir: str, *, warehouse: str) -> DataFrame:
+    """Apply the requested daily loads in trigger order; returns the final stored table."""
+    orders, products, inventory = _inputs(spark, source_dir)
+    return loading.replay_load_runs(spark, tables.load_runs(spark, source_dir), orders, products, inventory,
+                                    loading.Warehouse(warehouse))
+
+
+def merge_late_lines(spark: SparkSession, source_dir: str, *, warehouse: str) -> DataFrame:
+    """Upsert lines that arrived in another day's file into their own order-date partitions."""
+    orders, products, _ = _inputs(spark, source_dir)
+    return loading.merge_late_lines(spark, orders, products, loading.Warehouse(warehouse))
+
+
+def load_flat_feed(spark: SparkSession, source_dir: str, *, warehouse: str) -> DataFrame:
+    """Clean the flat order feed and replace the stored flat clean-order table."""
+    return loading.load_flat_feed(spark, tables.raw_orders(spark, source_dir), loading.Warehouse(warehouse))
+
+
+def daily_revenue_for_date(spark: SparkSession, source_dir: str, *, run_date, warehouse: str) -> DataFrame:
+    """The daily revenue row of ``run_date``, stored so that reruns replace only that date."""
+    return nightly.store_daily_revenue(spark, _clean(spark, source_dir), loading.Warehouse(warehouse), run_date)
+
+
+def nightly_report_run(spark: SparkSession, source_dir: str, *, run_date, warehouse: str,
+                       on_missing: str = "skip") -> DataFrame:
+    """Load the day, refresh the five reports and return the day's summary record."""
+    orders, products, inventory = _inputs(spark, source_dir)
+    return nightly.nightly_report_run(spark, orders, products, inventory, loading.Warehouse(warehouse), run_date,
+                                      on_missing)
+
+
+def export_extracted_stage(spark: SparkSession, source_dir: str, *, out_dir: str) -> DataFrame:
+    """Export the catalogue, the stock and all daily order lines as header CSV."""
+    orders, products, inventory = _inputs(spark, source_dir)
+    return export.export_extracted_stage(spark, products, inventory, orders, out_dir)

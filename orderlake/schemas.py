@@ -82,8 +82,8 @@ CLEAN_RAW_ORDERS = T.StructType([
     T.StructField("order_total", TOTAL),
 ])
 
-# The stored clean table keeps the file each line came from as a second partition
-# level, so reloading a file or merging its late lines replaces exactly its own rows.
+# The stored clean table keeps the file each line came from, so reloading a file or
+# merging its late lines replaces exactly its own rows.
 STORED_CLEAN_ORDERS = T.StructType(list(CLEAN_ORDERS.fields) + [
     T.StructField("file_date", T.StringType()),
 ])
