@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderlake.functions import to_date
-from orderlake.operators import cleaning, customers, quality, reports, sales, stock
+from orderlake.operators import cleaning, customers, graph, quality, reports, sales, stock
 from orderlake.operators.joins import join_lookup
 from orderlake.plans import export, loading, nightly
 from orderlake.session import warehouse_dir
@@ -354,3 +354,27 @@ def export_extracted_stage(spark: SparkSession, source_dir: str, *, out_dir: str
     """Export the catalogue, the stock and all daily order lines as header CSV."""
     orders, products, inventory = _inputs(spark, source_dir)
     return export.export_extracted_stage(spark, products, inventory, orders, out_dir)
+
+
+# ---------------------------------------------------------------- product graph
+
+def co_purchased_product_pairs(spark: SparkSession, source_dir: str,
+                               min_orders: int = graph.MIN_PAIR_ORDERS) -> DataFrame:
+    """Pairs of products bought together in at least ``min_orders`` orders."""
+    return graph.co_purchased_pairs(_clean(spark, source_dir), min_orders)
+
+
+def product_association_rules(spark: SparkSession, source_dir: str, min_support: float = graph.MIN_SUPPORT,
+                              min_confidence: float = graph.MIN_CONFIDENCE) -> DataFrame:
+    """Rules 'buyers of A also buy B' with support, confidence and lift."""
+    return graph.association_rules(_clean(spark, source_dir), min_support, min_confidence)
+
+
+def product_copurchase_components(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Connected components of the bought-together graph."""
+    return graph.copurchase_components(_clean(spark, source_dir))
+
+
+def product_copurchase_rank(spark: SparkSession, source_dir: str) -> DataFrame:
+    """PageRank centrality of products in the weighted bought-together graph."""
+    return graph.copurchase_rank(_clean(spark, source_dir))
