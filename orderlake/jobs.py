@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderlake.functions import to_date
-from orderlake.operators import cleaning, customers, graph, quality, reports, sales, stock
+from orderlake.operators import approx, cleaning, customers, graph, quality, reports, sales, stock
 from orderlake.operators.joins import join_lookup
 from orderlake.plans import export, loading, nightly
 from orderlake.session import warehouse_dir
@@ -378,3 +378,30 @@ def product_copurchase_components(spark: SparkSession, source_dir: str) -> DataF
 def product_copurchase_rank(spark: SparkSession, source_dir: str) -> DataFrame:
     """PageRank centrality of products in the weighted bought-together graph."""
     return graph.copurchase_rank(_clean(spark, source_dir))
+
+
+# ---------------------------------------------------------------- approximate aggregates
+
+def approx_daily_distinct_customers(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Estimated distinct customers per order date."""
+    return approx.approx_daily_distinct_customers(_clean(spark, source_dir))
+
+
+def approx_line_total_quantiles(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Approximate median, 90th and 99th percentile of line totals per category."""
+    return approx.approx_line_total_quantiles(_clean(spark, source_dir))
+
+
+def approx_heavy_hitter_products(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Products on more than one percent of clean lines, found with bounded memory."""
+    return approx.heavy_hitter_products(_clean(spark, source_dir))
+
+
+def sampled_category_revenue(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Net revenue per category estimated from a stratified sample, with 95% intervals."""
+    return approx.sampled_category_revenue(_clean(spark, source_dir))
+
+
+def approx_cohort_retention(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Cohort retention with estimated distinct customer counts."""
+    return approx.approx_cohort_retention(_clean(spark, source_dir))
