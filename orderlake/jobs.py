@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderlake.functions import to_date
-from orderlake.operators import approx, cleaning, customers, graph, quality, reports, sales, stock
+from orderlake.operators import approx, cleaning, customers, graph, models, quality, reports, sales, stock
 from orderlake.operators.joins import join_lookup
 from orderlake.plans import export, loading, nightly
 from orderlake.session import warehouse_dir
@@ -405,3 +405,31 @@ def sampled_category_revenue(spark: SparkSession, source_dir: str) -> DataFrame:
 def approx_cohort_retention(spark: SparkSession, source_dir: str) -> DataFrame:
     """Cohort retention with estimated distinct customer counts."""
     return approx.approx_cohort_retention(_clean(spark, source_dir))
+
+
+# ---------------------------------------------------------------- predictive jobs
+
+def _history_end(clean: DataFrame):
+    return clean.agg(F.max("order_date")).first()[0]
+
+
+def customer_segments(spark: SparkSession, source_dir: str, k: int = models.SEGMENTS) -> DataFrame:
+    """Cluster customers into behaviour segments from recency, frequency and spend."""
+    clean = _clean(spark, source_dir)
+    return models.customer_segments(clean, _history_end(clean), k)
+
+
+def return_risk_model(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Train a return model on earlier lines; returns the later lines with their return probability."""
+    return models.return_risk_model(_clean(spark, source_dir), tables.products(spark, source_dir)).scored
+
+
+def demand_forecast(spark: SparkSession, source_dir: str, days: int = models.FORECAST_DAYS) -> DataFrame:
+    """Forecast daily units per product for the ``days`` days after the last order date."""
+    clean = _clean(spark, source_dir)
+    return models.demand_forecast(sales.product_daily_units(clean), _history_end(clean), days)
+
+
+def churn_prediction(spark: SparkSession, source_dir: str, horizon: int = models.CHURN_DAYS) -> DataFrame:
+    """Churn probability of every customer for the ``horizon`` days after history ends."""
+    return models.churn_prediction(_clean(spark, source_dir), horizon).scored
