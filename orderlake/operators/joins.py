@@ -24,8 +24,23 @@ _FIXED_WIDTH = 8
 _ROW_OVERHEAD = 32
 
 
+# Measured sizes by plan, so a lookup joined several times in one session is measured
+# once. A stale size can only change whether a join is broadcast, never its result.
+_MEASURED: dict[int, tuple[int, int]] = {}
+_MEASURED_LIMIT = 256
+
+
 def estimated_size(df: DataFrame) -> tuple[int, int]:
     """(rows, estimated bytes) of a DataFrame, measured in one aggregate pass."""
+    key = df.semanticHash()
+    if key not in _MEASURED:
+        if len(_MEASURED) >= _MEASURED_LIMIT:
+            _MEASURED.clear()
+        _MEASURED[key] = _measure(df)
+    return _MEASURED[key]
+
+
+def _measure(df: DataFrame) -> tuple[int, int]:
     string_cols = [f.name for f in df.schema.fields if isinstance(f.dataType, T.StringType)]
     fixed = len(df.schema.fields) - len(string_cols)
     text_bytes = F.lit(0).cast("long")

@@ -11,7 +11,8 @@ from orderlake.schemas import TABLE_SCHEMAS
 def read_table(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
     """Scan one input table, with its columns in the declared order and types.
 
-    Only columns a query uses are read: Catalyst prunes the projection into the scan.
+    Only columns a query uses are read: Catalyst prunes the projection into the scan,
+    and filters are pushed into it.
     """
     schema = TABLE_SCHEMAS[name]
     df = spark.read.parquet(f"{source_dir.rstrip('/')}/{name}.parquet")
