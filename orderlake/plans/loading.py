@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 from orderlake.functions import compact, file_day, is_malformed_order_date, to_date, try_parse_run_date
 from orderlake.operators import cleaning
 from orderlake.operators.joins import join_lookup
-from orderlake.sources import stored
+from orderlake.sources import csv, stored
 
 log = logging.getLogger(__name__)
 
@@ -272,3 +272,21 @@ def load_flat_feed(spark: SparkSession, raw: DataFrame, warehouse: Warehouse) ->
         raise MalformedFileError("the flat order feed holds malformed order dates")
     stored.replace_table(cleaning.clean_raw_orders(raw), warehouse.clean_raw_orders)
     return stored.read_table(spark, warehouse.clean_raw_orders)
+
+
+def load_day_from_files(spark: SparkSession, data_dir: str, warehouse: Warehouse, run_date,
+                        on_missing: str | None = "skip") -> DayLoad:
+    """Load one day from a folder of header CSV files.
+
+    The folder holds ``products.csv``, ``inventory.csv`` and one ``orders_YYYYMMDD.csv``
+    per day; the day's file is chosen by its name. A missing day file is an empty
+    batch, handled by ``on_missing`` as in ``load_day``.
+    """
+    day = to_date(run_date)
+    base = data_dir.rstrip("/")
+    products = csv.read_products_csv(spark, f"{base}/products.csv")
+    inventory = csv.read_inventory_csv(spark, f"{base}/inventory.csv")
+    lines, _ = csv.read_daily_orders_or_empty(spark, base, day)
+    orders = lines.select("*", F.lit(day.strftime("%Y%m%d")).alias("file_date"),
+                          F.lit(None).cast("timestamp").alias("landed_at"))
+    return load_day(spark, orders, products, inventory, warehouse, day, on_missing)

@@ -217,3 +217,30 @@ def test_export_round_trip_with_awkward_text(spark, tmp_path):
     assert sorted(tuple(r) for r in csv.read_csv(spark, f"{out}/products", PRODUCTS).collect()) == sorted(products)
     again = jobs.export_extracted_stage(spark, source, out_dir=out)
     assert again.count() == 1
+
+
+def test_day_load_from_csv_files(spark, tmp_path):
+    # The sample catalogue, stock and two day files, as header CSV.
+    data = tmp_path / "data"
+    data.mkdir()
+    (data / "products.csv").write_text(
+        "product_id,product_name,category,price\n1001,Classic Tee,Apparel,19.99\n1002,Running Shoes,Footwear,79.99\n"
+        "1003,Coffee Mug,Home,9.50\n1004,Noise-Cancelling Headphones,Electronics,199.00\n")
+    (data / "inventory.csv").write_text(
+        "product_id,warehouse_id,stock_on_hand,last_restock_date\n1001,W1,120,2025-10-18\n1002,W2,40,2025-10-20\n"
+        "1003,W1,300,2025-09-30\n1004,W3,10,2025-10-01\n")
+    (data / "orders_20251025.csv").write_text(
+        "order_id,order_date,product_id,qty,unit_price,user_id,order_status\n"
+        "50001,2025-10-25,1001,2,19.99,9001,completed\n50002,2025-10-25,1003,1,9.50,9002,completed\n"
+        "50003,2025-10-25,1004,1,199.00,9003,returned\n")
+    (data / "orders_20251026.csv").write_text(
+        "order_id,order_date,product_id,qty,unit_price,user_id,order_status\n"
+        "50004,2025-10-26,1002,1,79.99,9004,completed\n50005,2025-10-26,1001,3,19.99,9005,cancelled\n")
+    target = loading.Warehouse(str(tmp_path / "warehouse"))
+    first = loading.load_day_from_files(spark, str(data), target, "20251025")
+    assert sorted((r.order_id, r.order_total) for r in first.day_rows.collect()) == [
+        (50001, D("39.98")), (50002, D("9.50")), (50003, D("199.00"))]
+    loading.load_day_from_files(spark, str(data), target, "20251026")
+    missing = loading.load_day_from_files(spark, str(data), target, "20251027")
+    assert missing.outcome == "skipped" and missing.day_rows.collect() == []
+    assert stored.read_clean_table(spark, target.clean_orders).count() == 4
