@@ -60,6 +60,11 @@ def file_day(file_date) -> Column:
     return F.try_to_date(_col(file_date), "yyyyMMdd")
 
 
+def compact_to_iso(text) -> Column:
+    """``YYYYMMDD`` text as ``YYYY-MM-DD`` text (null when it is not a real date)."""
+    return F.date_format(F.try_to_date(_col(text), "yyyyMMdd"), "yyyy-MM-dd")
+
+
 def compact(day) -> Column:
     """A date as YYYYMMDD text, the way daily files are named."""
     return F.date_format(_col(day), "yyyyMMdd")

@@ -433,3 +433,8 @@ def demand_forecast(spark: SparkSession, source_dir: str, days: int = models.FOR
 def churn_prediction(spark: SparkSession, source_dir: str, horizon: int = models.CHURN_DAYS) -> DataFrame:
     """Churn probability of every customer for the ``horizon`` days after history ends."""
     return models.churn_prediction(_clean(spark, source_dir), horizon).scored
+
+
+def load_run_outcomes(spark: SparkSession, source_dir: str) -> DataFrame:
+    """What each requested daily load would do (loaded, skipped, cleared or failed), without loading."""
+    return loading.plan_load_runs(tables.load_runs(spark, source_dir), tables.daily_orders(spark, source_dir))

@@ -33,21 +33,28 @@ def malformed_rows(orders: DataFrame) -> DataFrame:
 
 def validate_order_files(orders: DataFrame) -> DataFrame:
     """Per daily file: line counts, null and malformed dates, off-date lines, repeats,
-    cancellations, and whether the file is accepted (no malformed dates)."""
+    cancellations, and whether the file is accepted (no malformed dates).
+
+    One pass: rows are first grouped into distinct rows with their copy count (all
+    nine columns, nulls equal), and every per-file figure is a copy-weighted sum over
+    the distinct rows, so the date text of each distinct row is parsed once.
+    """
+    distinct_rows = orders.groupBy(*DAILY_COLUMNS).agg(F.count(F.lit(1)).alias("copies"))
     parsed = try_parse_order_date("order_date")
-    per_file = (orders.groupBy("file_date")
+    copies = F.col("copies")
+
+    def weighted(condition):
+        return F.sum(F.when(condition, copies).otherwise(F.lit(0))).cast("bigint")
+
+    per_file = (distinct_rows.groupBy("file_date")
                 .agg(F.max("landed_at").alias("landed_at"),
-                     F.count(F.lit(1)).alias("line_count"),
-                     F.count_if(F.col("order_date").isNull()).alias("null_date_count"),
-                     F.count_if(is_malformed_order_date("order_date")).alias("malformed_date_count"),
-                     F.count_if(parsed.isNotNull() & (parsed != file_day("file_date"))).alias("off_date_count"),
-                     F.count_if(is_cancelled_exact("order_status")).alias("cancelled_count")))
-    repeats = (orders.groupBy(*DAILY_COLUMNS).agg(F.count(F.lit(1)).alias("copies"))
-               .groupBy("file_date").agg(F.sum(F.col("copies") - 1).cast("bigint").alias("exact_repeat_count")))
-    return (per_file.join(repeats, "file_date", "left")
-            .select("file_date", "landed_at", "line_count", "null_date_count", "malformed_date_count",
-                    "off_date_count", F.coalesce("exact_repeat_count", F.lit(0)).alias("exact_repeat_count"),
-                    "cancelled_count", (F.col("malformed_date_count") == 0).alias("accepted")))
+                     F.sum(copies).cast("bigint").alias("line_count"),
+                     weighted(F.col("order_date").isNull()).alias("null_date_count"),
+                     weighted(is_malformed_order_date("order_date")).alias("malformed_date_count"),
+                     weighted(parsed.isNotNull() & (parsed != file_day("file_date"))).alias("off_date_count"),
+                     F.sum(copies - 1).cast("bigint").alias("exact_repeat_count"),
+                     weighted(is_cancelled_exact("order_status")).alias("cancelled_count")))
+    return per_file.withColumn("accepted", F.col("malformed_date_count") == 0)
 
 
 def validate_raw_feed(raw: DataFrame) -> DataFrame:

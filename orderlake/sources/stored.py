@@ -119,17 +119,29 @@ def merge_by_file(spark: SparkSession, rows: DataFrame, path: str) -> None:
         return
     ensure_checkpoint_dir(spark)
     keys = incoming.select("order_date", "file_date").distinct()
-    existing = read_clean_table(spark, path, with_file=True)
-    touched = keys.select(F.col("order_date").alias("k_date")).distinct()
-    kept = existing.join(broadcast_if_small(touched), existing["order_date"].eqNullSafe(F.col("k_date")), "left_semi")
+    existing = read_clean_table(spark, path, with_file=True).filter(dates_filter(keys))
     replaced = keys.select(F.col("order_date").alias("k_date"), F.col("file_date").alias("k_file"))
-    kept = kept.join(broadcast_if_small(replaced),
-                     kept["order_date"].eqNullSafe(F.col("k_date")) & (kept["file_date"] == F.col("k_file")),
-                     "left_anti")
+    kept = existing.join(broadcast_if_small(replaced),
+                         existing["order_date"].eqNullSafe(F.col("k_date")) & (existing["file_date"] == F.col("k_file")),
+                         "left_anti")
     merged = kept.unionByName(incoming).checkpoint(eager=True)
     _write_by_date(merged, path, "dynamic")
 
 
+def dates_filter(rows: DataFrame, column: str = "order_date"):
+    """A filter on ``column`` for the distinct dates in ``rows``.
+
+    The dates are at most one per calendar day, so they are collected and written as
+    a literal list, which prunes the stored table's date partitions at planning time.
+    """
+    dates = [r[0] for r in rows.select(column).distinct().collect()]
+    known = [d for d in dates if d is not None]
+    condition = F.col(column).isin(known) if known else F.lit(False)
+    if len(known) < len(dates):
+        condition = condition | F.col(column).isNull()
+    return condition
+
+
 def replace_report_rows(rows: DataFrame, path: str, key: str = "order_date") -> None:
     """Store report rows partitioned by ``key``, replacing only the keys present."""
     (rows.write.mode("overwrite")

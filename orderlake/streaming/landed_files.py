@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from orderlake.functions import day_diff, is_malformed_order_date, percent, sum_net
 from orderlake.operators import cleaning, quality, reports
-from orderlake.operators.joins import broadcast_if_small, join_lookup
+from orderlake.operators.joins import join_lookup
 from orderlake.schemas import DAILY_ORDERS, ORDER_LINE_COLUMNS, TOTAL
 from orderlake.session import ensure_checkpoint_dir
 from orderlake.sources import stored
@@ -135,9 +135,9 @@ def stream_daily_revenue(spark: SparkSession, landing_dir: str, products: DataFr
     def process(batch: DataFrame, _batch_id: int) -> None:
         batch.persist()
         clean = clean_batch(spark, batch, products, paths)
-        touched = clean.filter(F.col("order_date").isNotNull()).select("order_date").distinct()
+        touched = clean.filter(F.col("order_date").isNotNull())
         table = stored.read_clean_table(spark, paths.table("clean_orders"))
-        lines = table.join(broadcast_if_small(touched), "order_date", "left_semi")
+        lines = table.filter(stored.dates_filter(touched))
         stored.replace_report_rows(reports.daily_revenue(lines), report_path)
         batch.unpersist()
 
