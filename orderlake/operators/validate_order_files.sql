@@ -21,7 +21,7 @@ distinct_rows AS (
     SELECT file_date, COUNT(*) AS distinct_count
     FROM (SELECT DISTINCT * FROM daily_orders) GROUP BY file_date
 )
-SELECT f.file_date, f.landed_at,
+SELECT f.file_date, timezone('UTC', f.landed_at) AS landed_at,
        CAST(f.line_count AS BIGINT) AS line_count,
        CAST(f.null_date_count AS BIGINT) AS null_date_count,
        CAST(f.malformed_date_count AS BIGINT) AS malformed_date_count,
