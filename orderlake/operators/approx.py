@@ -1,8 +1,8 @@
 """Approximate aggregates for very large histories: sketches and samples.
 
-- Distinct counts use HyperLogLog++ (``approx_count_distinct``) with a relative
-  standard deviation well inside the stated error, so each estimate is a fixed-size
-  sketch merged across tasks instead of an exact distinct shuffle.
+- Distinct counts use mergeable HyperLogLog sketches (``hll_sketch_agg``), exact
+  while a group is small and within a fraction of the stated error when large, so
+  no (group, value) pair is shuffled.
 - Quantiles use ``percentile_approx``, which returns values present in the data.
 - Heavy hitters use Spark's frequent-items pass (bounded memory, no false
   negatives) to find candidates, then count only those candidates exactly.
@@ -15,14 +15,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from orderlake.functions import month_offset, month_start, net_amount, percent
+from orderlake.functions import month_offset, net_amount, percent
 from orderlake.operators.joins import broadcast_if_small
+from orderlake.operators.reports import customer_months
 
-# Relative standard deviation of distinct-count sketches.
-DISTINCT_RSD = 0.01
-COHORT_RSD = 0.004
-# Groups estimated below this many distinct values are counted exactly.
-EXACT_BELOW = 1000
+# Size of distinct-count sketches (2^lg_k buckets): relative standard error about
+# 0.4% at 16 and 0.2% at 18, against allowed errors of 5% and 2%.
+DISTINCT_LG_K = 16
+COHORT_LG_K = 18
 # Accuracy parameter of percentile_approx (relative rank error about 1/accuracy).
 QUANTILE_ACCURACY = 10_000
 QUANTILES = (0.5, 0.9, 0.99)
@@ -40,38 +40,23 @@ Z_95 = 1.959963984540054
 _HASH_BUCKETS = 1_000_000
 
 
-def sketch_distinct(df: DataFrame, keys: list[str], column: str, rsd: float, exact_below: int = EXACT_BELOW,
+def sketch_distinct(df: DataFrame, keys: list[str], column: str, lg_k: int = DISTINCT_LG_K,
                     name: str = "approx_distinct") -> DataFrame:
-    """Distinct non-null ``column`` values per group: a sketch for large groups, exact
-    for small ones.
+    """Estimated distinct non-null ``column`` values per group, from mergeable HLL sketches.
 
-    Each group's HyperLogLog++ estimate is computed first. Groups estimated below
-    ``exact_below`` are then counted exactly, over their rows only, because a single
-    hash collision is already a large relative error on a handful of values. The
-    exact pass touches at most ``exact_below`` distinct values per group.
+    Each task builds one DataSketches HLL sketch per group and the sketches are
+    merged after the shuffle, so no (group, value) pair is ever shuffled. Sketches
+    hold exact coupon lists while a group is small, so small counts come out exact;
+    large counts have a relative standard error of about 1.04 / sqrt(2^lg_k).
     """
-    estimates = df.groupBy(*keys).agg(F.approx_count_distinct(column, rsd).alias("estimate"))
-    small = estimates.filter(F.col("estimate") < exact_below).select(*keys)
-    condition = None
-    for key in keys:
-        term = df[key].eqNullSafe(small[key])
-        condition = term if condition is None else condition & term
-    small_rows = df.join(broadcast_if_small(small), condition, "left_semi")
-    exact = (small_rows.filter(F.col(column).isNotNull()).select(*keys, column).distinct()
-             .groupBy(*keys).agg(F.count(F.lit(1)).alias("exact")))
-    condition = None
-    for key in keys:
-        term = estimates[key].eqNullSafe(exact[key])
-        condition = term if condition is None else condition & term
-    joined = estimates.join(exact, condition, "left")
-    return joined.select(*[estimates[k] for k in keys],
-                         F.coalesce(F.col("exact"), F.col("estimate")).cast("bigint").alias(name))
-
-
-def approx_daily_distinct_customers(clean: DataFrame, rsd: float = DISTINCT_RSD) -> DataFrame:
+    sketch = F.hll_sketch_agg(F.col(column), lg_k)
+    return df.groupBy(*keys).agg(F.hll_sketch_estimate(sketch).cast("bigint").alias(name))
+
+
+def approx_daily_distinct_customers(clean: DataFrame, lg_k: int = DISTINCT_LG_K) -> DataFrame:
     """Estimated distinct customers per order date (0 when a day has none)."""
     dated = clean.filter(F.col("order_date").isNotNull()).select("order_date", "customer_id")
-    return sketch_distinct(dated, ["order_date"], "customer_id", rsd, name="approx_customers")
+    return sketch_distinct(dated, ["order_date"], "customer_id", lg_k, name="approx_customers")
 
 
 def approx_line_total_quantiles(clean: DataFrame, quantiles=QUANTILES, accuracy: int = QUANTILE_ACCURACY) -> DataFrame:
@@ -148,20 +133,17 @@ def sampled_category_revenue(clean: DataFrame, fraction: float = SAMPLE_FRACTION
                         (F.col("estimate") + F.lit(Z_95) * error).alias("ci_high"))
 
 
-def approx_cohort_retention(clean: DataFrame, rsd: float = COHORT_RSD) -> DataFrame:
+def approx_cohort_retention(clean: DataFrame, lg_k: int = COHORT_LG_K) -> DataFrame:
     """Cohort retention with distinct customers estimated by sketches.
 
-    The cohort of each customer is exact (the month of the first line); the counts of
-    distinct customers per cohort and month offset are HyperLogLog estimates, and
-    month 0 gives the cohort size, so month 0 is always 100.00.
+    The cohort of each customer is exact (the month of the first line), found on the
+    map-side-reduced (customer, month) pairs; the distinct customers per cohort and
+    month offset are HLL sketch estimates, which can also be merged across months or
+    cohorts. Month 0 gives the cohort size, so month 0 is always 100.00.
     """
-    active = (clean.filter(F.col("customer_id").isNotNull() & F.col("order_date").isNotNull())
-              .select("customer_id", month_start("order_date").alias("activity_month")))
-    cohorts = active.groupBy("customer_id").agg(F.min("activity_month").alias("cohort_month"))
-    joined = (active.join(cohorts, "customer_id")
-              .select("customer_id", "cohort_month",
-                      month_offset("activity_month", "cohort_month").alias("month_number")))
-    periods = sketch_distinct(joined, ["cohort_month", "month_number"], "customer_id", rsd, name="retained_in_month")
+    months = customer_months(clean).select(
+        "customer_id", "cohort_month", month_offset("activity_month", "cohort_month").alias("month_number"))
+    periods = sketch_distinct(months, ["cohort_month", "month_number"], "customer_id", lg_k, name="retained_in_month")
     size = F.max(F.when(F.col("month_number") == 0, F.col("retained_in_month"))).over(Window.partitionBy("cohort_month"))
     return (periods.withColumn("initial_cohort_size", size)
             .select("cohort_month", "initial_cohort_size", "month_number", "retained_in_month",

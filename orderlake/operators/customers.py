@@ -134,8 +134,8 @@ def customer_rfm_values(clean: DataFrame) -> DataFrame:
     if latest is None:
         return per_customer.select("customer_id", F.lit(None).cast("int").alias("recency_days"),
                                    "frequency", "monetary")
-    reference = F.date_add(F.lit(latest), 1)
-    return per_customer.select("customer_id", day_diff(reference, "last_order_date").alias("recency_days"),
+    day_after_last = F.date_add(F.lit(latest), 1)
+    return per_customer.select("customer_id", day_diff(day_after_last, "last_order_date").alias("recency_days"),
                                "frequency", "monetary")
 
 
