@@ -8,8 +8,9 @@ each micro-batch took, so a restarted job resumes after the last committed batch
 Whole-file rules (a file with malformed order dates is rejected entirely) need all
 of a file's rows at once, which a streaming operator cannot see, so every job here
 processes each micro-batch with ``foreachBatch``: a file is never split across
-micro-batches. Every write is keyed by the source file: re-running a micro-batch
-after a failure replaces the rows it wrote before instead of adding copies, which
+micro-batches. Every write is keyed by the micro-batch id (or, in the clean table,
+by source file): a batch that is re-run after a failure has the same id and the same
+files, so it replaces the rows it wrote before instead of adding copies, which
 together with the checkpoint gives exactly-once results.
 """
 
@@ -78,10 +79,11 @@ def split_by_file(batch: DataFrame) -> tuple[DataFrame, DataFrame]:
     return batch.filter(~in_rejected), batch.filter(in_rejected)
 
 
-def _write_by_file(rows: DataFrame, path: str) -> None:
-    """Store rows partitioned by ``file_date``, replacing only the files present."""
-    (rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("file_date").parquet(path))
+def _write_by_batch(rows: DataFrame, path: str, batch_id: int) -> None:
+    """Store a micro-batch's rows under its id, replacing what an earlier attempt wrote."""
+    (rows.withColumn("batch_id", F.lit(batch_id).cast("bigint"))
+     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy("batch_id").parquet(path))
 
 
 def _read_or_empty(spark: SparkSession, path: str, schema: str) -> DataFrame:
@@ -92,14 +94,15 @@ def _read_or_empty(spark: SparkSession, path: str, schema: str) -> DataFrame:
 
 # ------------------------------------------------------------------ clean orders
 
-def clean_batch(spark: SparkSession, batch: DataFrame, products: DataFrame, paths: StreamPaths) -> DataFrame:
+def clean_batch(spark: SparkSession, batch: DataFrame, products: DataFrame, paths: StreamPaths,
+                batch_id: int) -> DataFrame:
     """Quarantine rejected files and merge the clean lines of accepted files.
 
     Returns the accepted clean lines (with ``file_date``) of the batch.
     """
     accepted, rejected = split_by_file(batch)
     if not rejected.isEmpty():
-        _write_by_file(rejected, paths.table("quarantine"))
+        _write_by_batch(rejected, paths.table("quarantine"), batch_id)
     clean = cleaning.clean_orders(accepted, products, keep=("file_date",), accepted=True)
     stored.merge_by_file(spark, clean, paths.table("clean_orders"))
     return clean
@@ -110,9 +113,9 @@ def stream_clean_orders(spark: SparkSession, landing_dir: str, products: DataFra
     """Clean daily files as they land into the date-partitioned clean table."""
     paths = StreamPaths(root)
 
-    def process(batch: DataFrame, _batch_id: int) -> None:
+    def process(batch: DataFrame, batch_id: int) -> None:
         batch.persist()
-        clean_batch(spark, batch, products, paths)
+        clean_batch(spark, batch, products, paths, batch_id)
         batch.unpersist()
 
     query = run(read_landed_files(spark, landing_dir, files_per_batch), process, paths, continuous_seconds)
@@ -132,9 +135,9 @@ def stream_daily_revenue(spark: SparkSession, landing_dir: str, products: DataFr
     paths = StreamPaths(root)
     report_path = paths.table("daily_revenue_report")
 
-    def process(batch: DataFrame, _batch_id: int) -> None:
+    def process(batch: DataFrame, batch_id: int) -> None:
         batch.persist()
-        clean = clean_batch(spark, batch, products, paths)
+        clean = clean_batch(spark, batch, products, paths, batch_id)
         touched = clean.filter(F.col("order_date").isNotNull())
         table = stored.read_clean_table(spark, paths.table("clean_orders"))
         lines = table.filter(stored.dates_filter(touched))
@@ -166,17 +169,17 @@ def stream_late_line_alerts(spark: SparkSession, landing_dir: str, root: str, fi
     paths = StreamPaths(root)
     alerts_path = paths.table("late_line_alerts")
 
-    def process(batch: DataFrame, _batch_id: int) -> None:
+    def process(batch: DataFrame, batch_id: int) -> None:
         batch.persist()
         accepted, _ = split_by_file(batch)
-        _write_by_file(late_alerts(accepted), alerts_path)
+        _write_by_batch(late_alerts(accepted), alerts_path, batch_id)
         batch.unpersist()
 
     query = run(read_landed_files(spark, landing_dir, files_per_batch), process, paths, continuous_seconds)
     if continuous_seconds:
         return query
     schema = ("order_id bigint, product_id bigint, user_id bigint, order_status string, order_date date, "
-              "landed_at timestamp, days_late int, file_date string")
+              "file_date string, landed_at timestamp, days_late int, batch_id bigint")
     return _read_or_empty(spark, alerts_path, schema).select(
         "order_id", "product_id", "user_id", "order_status", "order_date", "file_date", "landed_at", "days_late")
 
@@ -187,36 +190,34 @@ def stream_new_customers(spark: SparkSession, landing_dir: str, products: DataFr
                          files_per_batch: int = FILES_PER_BATCH, continuous_seconds: int | None = None):
     """Emit customers when first seen, revising the first order date when earlier lines land late.
 
-    Each file's per-customer earliest order date and arrival are stored under the
-    file. A batch emits (into ``new_customer_events``) every customer of the batch
+    Each batch's per-customer earliest order date and arrival are stored under the
+    batch. A batch emits (into ``new_customer_events``) every customer of the batch
     that is new or whose first order date moved earlier. The current first order
     date and first arrival of each customer are the minimum over files.
     """
     paths = StreamPaths(root)
     firsts_path = paths.table("customer_firsts")
     events_path = paths.table("new_customer_events")
-    firsts_schema = "customer_id bigint, first_order_date date, first_seen_at timestamp, file_date string"
+    firsts_schema = "customer_id bigint, first_order_date date, first_seen_at timestamp, batch_id bigint"
 
     def process(batch: DataFrame, batch_id: int) -> None:
         batch.persist()
         accepted, _ = split_by_file(batch)
         clean = cleaning.clean_orders(accepted, products, keep=("file_date", "landed_at"), accepted=True)
         firsts = (clean.filter(F.col("customer_id").isNotNull() & F.col("order_date").isNotNull())
-                  .groupBy("file_date", "customer_id")
+                  .groupBy("customer_id")
                   .agg(F.min("order_date").alias("first_order_date"), F.min("landed_at").alias("first_seen_at")))
         firsts = firsts.persist()
-        files = [r[0] for r in firsts.select("file_date").distinct().collect()]
-        earlier = _read_or_empty(spark, firsts_path, firsts_schema).filter(~F.col("file_date").isin(files))
+        earlier = _read_or_empty(spark, firsts_path, firsts_schema).filter(F.col("batch_id") != batch_id)
         before = (join_lookup(earlier, firsts.select("customer_id").distinct(), "customer_id", "left_semi")
                   .groupBy("customer_id").agg(F.min("first_order_date").alias("known_date")))
-        now = firsts.groupBy("customer_id").agg(F.min("first_order_date").alias("first_order_date"),
-                                                F.min("first_seen_at").alias("seen_at"))
+        now = firsts.select("customer_id", "first_order_date", F.col("first_seen_at").alias("seen_at"))
         events = (now.join(before, "customer_id", "left")
                   .filter(F.col("known_date").isNull() | (F.col("first_order_date") < F.col("known_date")))
                   .select("customer_id", "first_order_date", "seen_at", F.lit(batch_id).alias("batch_id")))
         (events.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy("batch_id").parquet(events_path))
-        _write_by_file(firsts, firsts_path)
+        _write_by_batch(firsts, firsts_path, batch_id)
         firsts.unpersist()
         batch.unpersist()
 
@@ -236,25 +237,25 @@ def stream_dedupe_lines(spark: SparkSession, landing_dir: str, root: str, files_
     The first copy within a batch is the earliest landed (ties: earliest file).
     Lines already emitted by an earlier batch are removed with a null-safe anti-join
     against the emitted lines, and the batch's new lines are stored under their
-    file, so a re-run batch rewrites the same rows.
+    batch, so a re-run batch rewrites the same rows.
     """
     paths = StreamPaths(root)
     ensure_checkpoint_dir(spark)
     seen_path = paths.table("first_arrivals")
     line_schema = ("order_id bigint, order_date string, product_id bigint, qty bigint, unit_price decimal(12,2), "
-                   "user_id bigint, order_status string, landed_at timestamp, file_date string")
+                   "user_id bigint, order_status string, file_date string, landed_at timestamp, batch_id bigint")
 
-    def process(batch: DataFrame, _batch_id: int) -> None:
+    def process(batch: DataFrame, batch_id: int) -> None:
         batch.persist()
         firsts = quality.dedupe_order_lines(batch)
-        files = [r[0] for r in batch.select("file_date").distinct().collect()]
-        seen = _read_or_empty(spark, seen_path, line_schema).filter(~F.col("file_date").isin(files))
+        seen = _read_or_empty(spark, seen_path, line_schema).filter(F.col("batch_id") != batch_id)
         condition = None
         for column in ORDER_LINE_COLUMNS:
             term = firsts[column].eqNullSafe(seen[column])
             condition = term if condition is None else condition & term
         new = firsts.join(seen, condition, "left_anti")
-        _write_by_file(new.select(*ORDER_LINE_COLUMNS, "landed_at", "file_date").checkpoint(eager=True), seen_path)
+        _write_by_batch(new.select(*ORDER_LINE_COLUMNS, "file_date", "landed_at").checkpoint(eager=True), seen_path,
+                        batch_id)
         batch.unpersist()
 
     query = run(read_landed_files(spark, landing_dir, files_per_batch), process, paths, continuous_seconds)
@@ -269,8 +270,8 @@ def stream_product_performance(spark: SparkSession, landing_dir: str, products:
                                files_per_batch: int = FILES_PER_BATCH, continuous_seconds: int | None = None):
     """Keep per-product sales statistics current as files land (every product, no top-N cut).
 
-    Additive parts (units, net revenue, returned units) are stored per file and
-    catalogue group; distinct orders are stored as (group, order id) pairs per file.
+    Additive parts (units, net revenue, returned units) are stored per batch and
+    catalogue group; distinct orders are stored as (group, order id) pairs per batch.
     The statistics are the sums over files and the distinct count over the pairs.
     """
     paths = StreamPaths(root)
@@ -278,17 +279,17 @@ def stream_product_performance(spark: SparkSession, landing_dir: str, products:
     orders_path = paths.table("product_orders")
     group = ["product_id", "product_name", "category"]
 
-    def process(batch: DataFrame, _batch_id: int) -> None:
+    def process(batch: DataFrame, batch_id: int) -> None:
         batch.persist()
         accepted, _ = split_by_file(batch)
-        clean = cleaning.clean_orders(accepted, products, keep=("file_date",), accepted=True)
+        clean = cleaning.clean_orders(accepted, products, accepted=True)
         joined = reports.catalogue_lines(clean, products).persist()
-        parts = (joined.groupBy("file_date", *group)
+        parts = (joined.groupBy(*group)
                  .agg(F.sum("quantity").alias("units"), sum_net().alias("net_revenue"),
                       F.sum(F.when(F.col("is_returned"), F.col("quantity")).otherwise(F.lit(0))).alias("returned_units")))
-        _write_by_file(parts, parts_path)
-        _write_by_file(joined.filter(F.col("order_id").isNotNull()).select("file_date", *group, "order_id").distinct(),
-                       orders_path)
+        _write_by_batch(parts, parts_path, batch_id)
+        _write_by_batch(joined.filter(F.col("order_id").isNotNull()).select(*group, "order_id").distinct(),
+                        orders_path, batch_id)
         joined.unpersist()
         batch.unpersist()
 
@@ -302,9 +303,9 @@ def product_statistics_from_parts(spark: SparkSession, parts_path: str, orders_p
     """Per-product statistics from the stored per-file parts and order pairs."""
     group = ["product_id", "product_name", "category"]
     parts = _read_or_empty(spark, parts_path, "product_id bigint, product_name string, category string, units bigint, "
-                                              "net_revenue decimal(38,2), returned_units bigint, file_date string")
+                                              "net_revenue decimal(38,2), returned_units bigint, batch_id bigint")
     pairs = _read_or_empty(spark, orders_path, "product_id bigint, product_name string, category string, "
-                                               "order_id bigint, file_date string")
+                                               "order_id bigint, batch_id bigint")
     totals = parts.groupBy(*group).agg(F.sum("units").cast("bigint").alias("total_units_sold"),
                                        F.sum("net_revenue").cast(TOTAL).alias("net_revenue"),
                                        F.sum("returned_units").alias("returned_units"))
