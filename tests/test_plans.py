@@ -244,3 +244,25 @@ def test_day_load_from_csv_files(spark, tmp_path):
     missing = loading.load_day_from_files(spark, str(data), target, "20251027")
     assert missing.outcome == "skipped" and missing.day_rows.collect() == []
     assert stored.read_clean_table(spark, target.clean_orders).count() == 4
+
+
+def test_backfill_keeps_null_dates_and_skips_rejected_files_after_restart(spark, source, warehouse):
+    orders, products, inventory = (tables.daily_orders(spark, source), tables.products(spark, source),
+                                   tables.inventory(spark, source))
+    target = loading.Warehouse(warehouse)
+    loading.backfill_clean_orders(spark, orders, products, inventory, target, batch_lines=1, stop_after_batches=3)
+    loading.backfill_clean_orders(spark, orders, products, inventory, target, batch_lines=1)
+    stored_rows = stored.read_clean_table(spark, target.clean_orders).collect()
+    assert any(r.order_id == 6 and r.order_date is None for r in stored_rows)
+    assert not any(r.order_id in (9, 10) for r in stored_rows)
+
+
+def test_cleared_day_reads_back_empty_next_to_other_days(spark, source, warehouse, tmp_path):
+    other = write_source(spark, str(tmp_path / "other"), orders=[
+        order(40, "2025-03-15", 1001, 1, "10.00", 9, "completed", "20250315"),
+        order(41, "2025-03-18", 1001, 1, "10.00", 9, "completed", "20250318")])
+    jobs.load_day(spark, other, run_date="20250315", warehouse=warehouse)
+    jobs.load_day(spark, other, run_date="20250318", warehouse=warehouse)
+    jobs.load_day(spark, source, run_date="20250315", warehouse=warehouse, on_missing="clear")
+    days = [r.order_date for r in stored.read_clean_table(spark, f"{warehouse}/clean_orders").collect()]
+    assert days == [dt.date(2025, 3, 18)]
