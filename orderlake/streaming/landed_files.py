@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 
 from orderlake.functions import day_diff, is_malformed_order_date, percent, sum_net
 from orderlake.operators import cleaning, quality, reports
-from orderlake.operators.joins import join_lookup
+from orderlake.operators.joins import broadcast_if_small, join_lookup
 from orderlake.schemas import DAILY_ORDERS, ORDER_LINE_COLUMNS, TOTAL
 from orderlake.session import ensure_checkpoint_dir
 from orderlake.sources import stored
@@ -86,6 +86,15 @@ def _write_by_batch(rows: DataFrame, path: str, batch_id: int) -> None:
      .partitionBy("batch_id").parquet(path))
 
 
+def _null_safe_match(left: DataFrame, right: DataFrame):
+    """Equality of the seven line columns, null equal to null."""
+    condition = None
+    for column in ORDER_LINE_COLUMNS:
+        term = left[column].eqNullSafe(right[column])
+        condition = term if condition is None else condition & term
+    return condition
+
+
 def _read_or_empty(spark: SparkSession, path: str, schema: str) -> DataFrame:
     if stored.path_exists(spark, path):
         return spark.read.schema(schema).parquet(path)
@@ -235,9 +244,10 @@ def stream_dedupe_lines(spark: SparkSession, landing_dir: str, root: str, files_
     """Emit each order line once, at its first arrival; later copies are dropped.
 
     The first copy within a batch is the earliest landed (ties: earliest file).
-    Lines already emitted by an earlier batch are removed with a null-safe anti-join
-    against the emitted lines, and the batch's new lines are stored under their
-    batch, so a re-run batch rewrites the same rows.
+    Lines already emitted by an earlier batch are found by scanning the emitted
+    lines against the batch's lines (broadcast after a size check) and removed, and
+    the batch's new lines are stored under their batch, so a re-run batch rewrites
+    the same rows.
     """
     paths = StreamPaths(root)
     ensure_checkpoint_dir(spark)
@@ -249,11 +259,13 @@ def stream_dedupe_lines(spark: SparkSession, landing_dir: str, root: str, files_
         batch.persist()
         firsts = quality.dedupe_order_lines(batch)
         seen = _read_or_empty(spark, seen_path, line_schema).filter(F.col("batch_id") != batch_id)
-        condition = None
-        for column in ORDER_LINE_COLUMNS:
-            term = firsts[column].eqNullSafe(seen[column])
-            condition = term if condition is None else condition & term
-        new = firsts.join(seen, condition, "left_anti")
+        # Probe the (large) emitted lines with the batch's (small) lines broadcast, so
+        # the emitted lines are scanned but never shuffled; then drop the repeats found.
+        batch_keys = firsts.select(*ORDER_LINE_COLUMNS)
+        seen_keys = seen.select(*ORDER_LINE_COLUMNS)
+        probe = broadcast_if_small(batch_keys)
+        found = seen_keys.join(probe, _null_safe_match(seen_keys, probe), "left_semi")
+        new = firsts.join(found, _null_safe_match(firsts, found), "left_anti")
         _write_by_batch(new.select(*ORDER_LINE_COLUMNS, "file_date", "landed_at").checkpoint(eager=True), seen_path,
                         batch_id)
         batch.unpersist()
