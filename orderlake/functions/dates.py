@@ -19,6 +19,17 @@ def _col(c) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+def _calendar_date(year, month, day) -> Column:
+    """The date of integer year, month and day columns, or null when it does not exist.
+
+    Checked with arithmetic (month range, day against the month's last day) rather
+    than a text parser, and only then built with ``make_date``.
+    """
+    real = (month.between(1, 12) & day.between(1, 31)
+            & (day <= F.dayofmonth(F.last_day(F.make_date(year, month, F.lit(1))))))
+    return F.when(real, F.make_date(year, month, day))
+
+
 def try_parse_order_date(text) -> Column:
     """The date named by order-date text, or null when the text is null or malformed.
 
@@ -26,11 +37,11 @@ def try_parse_order_date(text) -> Column:
     date (so ``2025-02-30`` and ``20251341`` are malformed).
     """
     text = _col(text)
-    compact = F.try_to_date(text, "yyyyMMdd")
-    iso = F.try_to_date(F.substring(text, 1, 10), "yyyy-MM-dd")
-    return (F.when(~text.rlike(ORDER_DATE_PATTERN), F.lit(None).cast("date"))
-            .when(F.length(text) == 8, compact)
-            .otherwise(iso))
+    compact = F.length(text) == 8
+    year = F.substring(text, 1, 4).try_cast("int")
+    month = F.when(compact, F.substring(text, 5, 2)).otherwise(F.substring(text, 6, 2)).try_cast("int")
+    day = F.when(compact, F.substring(text, 7, 2)).otherwise(F.substring(text, 9, 2)).try_cast("int")
+    return F.when(text.rlike(ORDER_DATE_PATTERN), _calendar_date(year, month, day))
 
 
 def is_malformed_order_date(text) -> Column:
@@ -57,7 +68,11 @@ def try_parse_run_date(text) -> Column:
 
 def file_day(file_date) -> Column:
     """The day a daily file is named after (its ``file_date`` is YYYYMMDD)."""
-    return F.try_to_date(_col(file_date), "yyyyMMdd")
+    text = _col(file_date)
+    year = F.substring(text, 1, 4).try_cast("int")
+    month = F.substring(text, 5, 2).try_cast("int")
+    day = F.substring(text, 7, 2).try_cast("int")
+    return F.when(text.rlike(r"^\d{8}$"), _calendar_date(year, month, day))
 
 
 def compact_to_iso(text) -> Column:

@@ -115,7 +115,8 @@ def merge_by_file(spark: SparkSession, rows: DataFrame, path: str) -> None:
     """
     incoming = rows.select(*CLEAN_COLUMNS, "file_date")
     if not path_exists(spark, path):
-        _write_by_date(incoming, path, "dynamic")
+        # Nothing stored yet: a plain write, without moving folders at commit.
+        _write_by_date(incoming, path, "static")
         return
     ensure_checkpoint_dir(spark)
     keys = incoming.select("order_date", "file_date").distinct()
