@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from orderlake.functions import day_diff, month_offset, month_start, percent, sum_net_or_zero
 from orderlake.operators.ranking import global_positions, tile_of
 from orderlake.schemas import TOTAL
+from orderlake.session import ensure_checkpoint_dir
 
 # Days without an order line after which a new line counts as a reactivation.
 REACTIVATION_GAP_DAYS = 90
@@ -124,13 +125,18 @@ def first_purchase_products(clean: DataFrame) -> DataFrame:
 
 
 def customer_rfm_values(clean: DataFrame) -> DataFrame:
-    """Recency (days before the day after the latest order), frequency and monetary per customer."""
-    dated = _dated_customers(clean)
-    per_customer = (dated.groupBy("customer_id")
+    """Recency (days before the day after the latest order), frequency and monetary per customer.
+
+    The per-customer table is checkpointed: the latest date, the customer count and
+    the three rankings all read it instead of re-reading the order lines.
+    """
+    ensure_checkpoint_dir(clean.sparkSession)
+    per_customer = (_dated_customers(clean).groupBy("customer_id")
                     .agg(F.max("order_date").alias("last_order_date"),
                          F.count_distinct("order_id").alias("frequency"),
-                         sum_net_or_zero().alias("monetary")))
-    latest = dated.agg(F.max("order_date")).first()[0]
+                         sum_net_or_zero().alias("monetary"))
+                    .checkpoint(eager=True))
+    latest = per_customer.agg(F.max("last_order_date")).first()[0]
     if latest is None:
         return per_customer.select("customer_id", F.lit(None).cast("int").alias("recency_days"),
                                    "frequency", "monetary")
