@@ -95,6 +95,15 @@ def _ranks(ids: list) -> np.ndarray:
     return np.cumsum([i > 0 and ids[i] != ids[i - 1] for i in range(len(ids))], dtype=np.int64)
 
 
+def _document_range(anchor: np.ndarray, rank: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """For each anchor the place of its hash among the distinct ones, and by those the first and last document."""
+    distinct, _, inverse = np.unique(anchor, return_index=True, return_inverse=True)
+    low, high = np.full(len(distinct), np.iinfo(np.int64).max), np.full(len(distinct), -1)
+    np.minimum.at(low, inverse, rank)
+    np.maximum.at(high, inverse, rank)
+    return inverse, low, high
+
+
 def _elsewhere(rows: pa.Table) -> pa.Table:
     """For the anchors of one range from all blocks: which ones another block has, too."""
     keys, row = unpack_keys(rows)
@@ -211,13 +220,10 @@ def _shared_units(own: pa.Table, found: pa.Table, bits: int) -> pa.Table:
     ids, texts = in_order(own)
     rank, base = _ranks(ids), np.cumsum([0, *map(len, texts)])
     doc, start, count, anchor = units(texts)
-    distinct, _, inverse = np.unique(anchor, return_index=True, return_inverse=True)
+    inverse, low, high = _document_range(anchor, rank[doc])
     rows = sorted(found.to_pylist(), key=lambda r: r["range"])
     shared = np.concatenate([np.zeros(0, bool), *(np.unpackbits(np.frombuffer(r["found"], np.uint8), count=r["n"]).astype(bool) for r in rows)])
     # Also anchors of several documents of this block.
-    low, high = np.full(len(distinct), len(texts)), np.full(len(distinct), -1)
-    np.minimum.at(low, inverse, rank[doc])
-    np.maximum.at(high, inverse, rank[doc])
     chosen = np.flatnonzero((shared | (low < high))[inverse])
     first: dict[bytes, int] = {}
     for i, d, s, n in zip(chosen.tolist(), doc[chosen].tolist(), start[chosen].tolist(), count[chosen].tolist()):
@@ -241,9 +247,14 @@ def _shared_units(own: pa.Table, found: pa.Table, bits: int) -> pa.Table:
 def _repeated_spans(texts: list[bytes], rank: np.ndarray, verdicts: pa.Table) -> list[np.ndarray]:
     """For each text a mask of the bytes to remove."""
     base = np.cumsum([0, *map(len, texts)])
-    doc, start, count, _ = units(texts)
+    doc, start, count, anchor = units(texts)
     starts = np.frombuffer(b"".join(verdicts.column("starts").to_pylist()), np.uint64)
     repeated = dict(zip(starts.tolist(), np.frombuffer(b"".join(verdicts.column("repeated").to_pylist()), np.uint64).tolist()))
+    # Only strings whose anchor has a verdict or is in several documents can be repeated.
+    inverse, low, high = _document_range(anchor, rank[doc])
+    concerned = low < high
+    concerned[inverse[np.isin(base[doc] + start, starts.astype(np.int64))]] = True
+    doc, start, count = (a[concerned[inverse]] for a in (doc, start, count))
     change = np.zeros(int(base[-1]) + 1, np.int32)
     first: dict[bytes, tuple[int, int]] = {}
     runs = []
