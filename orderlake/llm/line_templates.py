@@ -7,12 +7,13 @@ field. In a leaf, the words that many of its lines have at the same place are th
 part of a template; the rest is variable. A line is dropped when its leaf holds lines of
 enough documents and most of its words belong to the fixed part.
 
-Documents are told apart by a sketch of their lines, so that copies of one document count
-as one and keep their text.
+Documents are told apart by a sketch, the least hash of their lines. Copies and near
+copies of one document mostly share it, so a leaf in which one sketch prevails holds a
+copied document and not a template; its lines are kept.
 
-Lines under ``MIN_WORDS`` and texts without lines stay as they are; so do null texts.
-Rows with equal ids and texts are treated alike, whatever the id is. Everything runs as
-DataFrame operations.
+Words are separated by single spaces. Lines under ``MIN_WORDS`` and texts without lines
+stay as they are; so do null texts. Rows with equal ids and texts are treated alike,
+whatever the id is. Everything runs as DataFrame operations.
 """
 
 from __future__ import annotations
@@ -27,43 +28,42 @@ MIN_DOCUMENTS = 10
 FIXED_SHARE = 0.2
 # A line fits its leaf's template when this share of its words is fixed.
 FIT_SHARE = 0.8
+# In a template's leaf, no sketch has more than this share of the different texts.
+MAX_SKETCH_SHARE = 0.2
 
-_BLANKS = "[\\x09-\\x0D ]+"
+_VARIABLE = "[^ ]*[0-9][^ ]*"
 
 
 def _lines(docs: DataFrame) -> DataFrame:
-    """Lines with enough words: document, sketch, place, leaf, words with variable fields masked."""
+    """Lines with enough words: document, version (a hash of the text), sketch, place, leaf, line."""
     parts = F.split("text", "\n")
     sketch = F.array_min(F.transform(parts, lambda line: F.xxhash64(line)))
     lines = docs.select("doc_id", F.xxhash64("text").alias("version"), sketch.alias("sketch"),
                         F.posexplode(parts).alias("place", "line"))
-    masked = F.regexp_replace(F.trim(F.regexp_replace("line", _BLANKS, " ")), "[^ ]*[0-9][^ ]*", "<*>")
-    words = F.split("masked", " ")
-    return (lines.withColumn("masked", masked).drop("line")
-            .filter(F.size(words) >= MIN_WORDS)
-            .withColumn("leaf", F.xxhash64(F.size(words), F.slice(words, 1, LEADING_WORDS))))
+    words = F.octet_length("line") - F.octet_length(F.replace("line", F.lit(" "), F.lit(""))) + 1
+    leading = F.regexp_replace(F.substring_index("line", " ", LEADING_WORDS), _VARIABLE, "<*>")
+    return lines.filter(words >= MIN_WORDS).withColumn("leaf", F.xxhash64(words, leading))
 
 
 def recurring_lines(docs: DataFrame) -> DataFrame:
-    """(doc_id, version, place) of the lines to drop; ``version`` is a hash of the text."""
+    """(doc_id, version, place) of the lines to drop."""
     lines = _lines(docs)
-    leaves = (lines.select("leaf", "sketch").distinct().groupBy("leaf").count()
-              .filter(F.col("count") >= MIN_DOCUMENTS).drop("count"))
-    # Only lines in recurring leaves go on, and each wording once per distinct document.
-    wordings = lines.select("leaf", "masked", "sketch").join(leaves, "leaf").distinct()
-    words = wordings.select("leaf", F.posexplode(F.split("masked", " ")).alias("at", "word"))
-    counts = words.groupBy("leaf", "at", "word").count()
+    leaves = (lines.select("leaf", "sketch", "version").distinct().groupBy("leaf", "sketch").count()
+              .groupBy("leaf").agg(F.count("*").alias("documents"), F.sum("count").alias("texts"), F.max("count").alias("most"))
+              .filter((F.col("documents") >= MIN_DOCUMENTS) & (F.col("most") <= MAX_SKETCH_SHARE * F.col("texts")))
+              .select("leaf"))
+    # Only lines in such leaves go on. They are shuffled once, by leaf.
+    members = lines.join(leaves, "leaf").withColumn("words", F.split(F.regexp_replace("line", _VARIABLE, "<*>"), " "))
+    counts = (members.select("leaf", "sketch", "words").distinct()
+              .select("leaf", F.posexplode("words").alias("at", "word")).groupBy("leaf", "at", "word").count())
     sizes = counts.filter("at = 0").groupBy("leaf").agg(F.sum("count").alias("size"))
     # At most 1 / FIXED_SHARE words are fixed at each place of a leaf.
     fixed = (counts.join(sizes, "leaf").filter(F.col("count") >= FIXED_SHARE * F.col("size"))
-             .groupBy("leaf").agg(F.collect_set(F.concat_ws(" ", "at", "word")).alias("fixed")))
-    own = F.transform(F.split("masked", " "), lambda word, at: F.concat_ws(" ", at, word))
+             .groupBy("leaf").agg(F.collect_set(F.xxhash64("at", "word")).alias("fixed")))
+    own = F.transform("words", lambda word, at: F.xxhash64(at, word))
     fitting = F.size(F.filter(own, lambda word: F.array_contains("fixed", word)))
-    templates = (wordings.select("leaf", "masked").distinct().join(fixed, "leaf")
-                 .filter(fitting >= FIT_SHARE * F.size(own))
-                 .select("leaf", F.xxhash64("masked").alias("wording")))
-    return (lines.select("doc_id", "version", "place", "leaf", F.xxhash64("masked").alias("wording"))
-            .join(templates, ["leaf", "wording"], "left_semi").select("doc_id", "version", "place"))
+    return (members.join(fixed, "leaf").filter(fitting >= FIT_SHARE * F.size("words"))
+            .select("doc_id", "version", "place"))
 
 
 def drop_recurring_lines(docs: DataFrame) -> DataFrame:
