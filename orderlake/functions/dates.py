@@ -10,9 +10,9 @@ from pyspark.sql import functions as F
 
 # Accepted order-date text: compact YYYYMMDD, ISO YYYY-MM-DD, or ISO followed by a
 # space and HH:MM:SS. The time is dropped.
-ORDER_DATE_PATTERN = r"^(\d{8}|\d{4}-\d{2}-\d{2}( \d{2}:\d{2}:\d{2})?)$"
+ORDER_DATE_PATTERN = r"^(\d{8}|\d{4}-\d{2}-\d{2}( \d{2}:\d{2}:\d{2})?)\z"
 # Run dates as users type them: YYYYMMDD or YYYY-MM-DD, no blanks, no time.
-RUN_DATE_PATTERN = r"^(\d{8}|\d{4}-\d{2}-\d{2})$"
+RUN_DATE_PATTERN = r"^(\d{8}|\d{4}-\d{2}-\d{2})\z"
 
 
 def _col(c) -> Column:
@@ -101,7 +101,7 @@ def day_diff(later, earlier) -> Column:
     return F.datediff(_col(later), _col(earlier)).cast("int")
 
 
-_RUN_DATE_RE = re.compile(RUN_DATE_PATTERN)
+_RUN_DATE_RE = re.compile(RUN_DATE_PATTERN.replace(r"\z", r"\Z"))  # the same end of text in Python
 
 
 def to_date(value) -> dt.date:

@@ -17,10 +17,13 @@ from orderlake.operators import approx, cleaning, customers, graph, models, qual
 from orderlake.operators.joins import join_lookup
 from orderlake.plans import export, loading, nightly
 from orderlake.session import warehouse_dir
-from orderlake.sources import tables
+from orderlake.sources import stored, tables
 
 
-def _clean(spark: SparkSession, source_dir: str, keep=()) -> DataFrame:
+def _clean(spark: SparkSession, source_dir: str, keep=(), warehouse: str | None = None) -> DataFrame:
+    """Clean lines: those stored in ``warehouse`` if one is given, else all daily files cleaned now."""
+    if warehouse is not None:
+        return stored.read_clean_table(spark, loading.Warehouse(warehouse).clean_orders)
     return cleaning.clean_orders(tables.daily_orders(spark, source_dir), tables.products(spark, source_dir), keep=keep)
 
 
@@ -48,15 +51,17 @@ def category_revenue(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 # ---------------------------------------------------------------- reports
+#
+# Reports over order history read the stored clean table when ``warehouse`` is given.
 
-def daily_revenue(spark: SparkSession, source_dir: str) -> DataFrame:
+def daily_revenue(spark: SparkSession, source_dir: str, warehouse: str | None = None) -> DataFrame:
     """Net revenue and best-earning category per order date."""
-    return reports.daily_revenue(_clean(spark, source_dir))
+    return reports.daily_revenue(_clean(spark, source_dir, warehouse=warehouse))
 
 
-def category_daily_revenue(spark: SparkSession, source_dir: str) -> DataFrame:
+def category_daily_revenue(spark: SparkSession, source_dir: str, warehouse: str | None = None) -> DataFrame:
     """Net revenue per order date and category, ranked within each date."""
-    return reports.category_daily_revenue(_clean(spark, source_dir))
+    return reports.category_daily_revenue(_clean(spark, source_dir, warehouse=warehouse))
 
 
 def raw_daily_revenue(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -64,9 +69,10 @@ def raw_daily_revenue(spark: SparkSession, source_dir: str) -> DataFrame:
     return reports.daily_revenue(cleaning.clean_raw_orders(tables.raw_orders(spark, source_dir)))
 
 
-def product_performance(spark: SparkSession, source_dir: str, n: int = reports.TOP_PRODUCTS) -> DataFrame:
+def product_performance(spark: SparkSession, source_dir: str, n: int = reports.TOP_PRODUCTS,
+                        warehouse: str | None = None) -> DataFrame:
     """Top products by net revenue, with units, distinct orders and return rate by units."""
-    return reports.product_performance(_clean(spark, source_dir), tables.products(spark, source_dir), n)
+    return reports.product_performance(_clean(spark, source_dir, warehouse=warehouse), tables.products(spark, source_dir), n)
 
 
 def inventory_alerts(spark: SparkSession, source_dir: str, threshold: int = reports.LOW_STOCK_THRESHOLD) -> DataFrame:
@@ -74,14 +80,14 @@ def inventory_alerts(spark: SparkSession, source_dir: str, threshold: int = repo
     return reports.inventory_alerts(tables.products(spark, source_dir), tables.inventory(spark, source_dir), threshold)
 
 
-def returns_analysis(spark: SparkSession, source_dir: str) -> DataFrame:
+def returns_analysis(spark: SparkSession, source_dir: str, warehouse: str | None = None) -> DataFrame:
     """Returned lines per catalogue product with the return rate by lines."""
-    return reports.returns_analysis(_clean(spark, source_dir), tables.products(spark, source_dir))
+    return reports.returns_analysis(_clean(spark, source_dir, warehouse=warehouse), tables.products(spark, source_dir))
 
 
-def cohort_retention(spark: SparkSession, source_dir: str) -> DataFrame:
+def cohort_retention(spark: SparkSession, source_dir: str, warehouse: str | None = None) -> DataFrame:
     """Monthly retention of first-purchase cohorts."""
-    return reports.cohort_retention(_clean(spark, source_dir))
+    return reports.cohort_retention(_clean(spark, source_dir, warehouse=warehouse))
 
 
 def daily_summary(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -298,11 +304,12 @@ def _inputs(spark: SparkSession, source_dir: str):
             tables.inventory(spark, source_dir))
 
 
-def load_day(spark: SparkSession, source_dir: str, *, run_date, warehouse: str, on_missing: str = "skip") -> DataFrame:
-    """Load one day's order file; returns the stored clean rows of ``run_date`` after the load."""
+def load_day(spark: SparkSession, source_dir: str, *, run_date, warehouse: str,
+             on_missing: str = "skip") -> loading.DayLoad:
+    """Load one day's order file; returns the stored rows of ``run_date`` and the file's lines dated otherwise."""
     orders, products, inventory = _inputs(spark, source_dir)
     return loading.load_day(spark, orders, products, inventory, loading.Warehouse(warehouse), run_date,
-                            on_missing).day_rows
+                            on_missing)
 
 
 def load_days(spark: SparkSession, source_dir: str, *, warehouse: str) -> DataFrame:

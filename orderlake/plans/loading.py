@@ -24,7 +24,6 @@ from pyspark.sql import functions as F
 
 from orderlake.functions import compact, file_day, is_malformed_order_date, to_date, try_parse_run_date
 from orderlake.operators import cleaning
-from orderlake.operators.joins import join_lookup
 from orderlake.sources import csv, stored
 
 log = logging.getLogger(__name__)
@@ -145,7 +144,7 @@ def plan_load_runs(load_runs: DataFrame, orders: DataFrame) -> DataFrame:
              .select(file_day("file_date").alias("day"), (F.col("malformed") == 0).alias("accepted")))
     runs = load_runs.select("run_id", "run_date", try_parse_run_date("run_date").alias("day"),
                             F.coalesce("on_missing", F.lit("skip")).alias("on_missing"), "triggered_at")
-    joined = join_lookup(runs, files, "day", "left")
+    joined = runs.join(files, "day", "left")
     outcome = (F.when(F.col("day").isNull(), "failed")
                .when(F.col("accepted").isNull() & (F.col("on_missing") == "clear"), "cleared")
                .when(F.col("accepted").isNull(), "skipped")
@@ -170,7 +169,7 @@ def replay_load_runs(spark: SparkSession, load_runs: DataFrame, orders: DataFram
     stored.replace_table(plan.withColumn("sequence", F.row_number().over(order)), warehouse.load_log)
     loaded_days = (stored.read_table(spark, warehouse.load_log)
                    .filter(F.col("outcome") == "loaded").select(compact("day").alias("file_date")).distinct())
-    files = join_lookup(orders, loaded_days, "file_date", "left_semi")
+    files = orders.join(loaded_days, "file_date", "left_semi")
     clean = cleaning.clean_orders(files, products, keep=("file_date",), accepted=True)
     on_date = clean.filter(F.col("order_date") == file_day("file_date"))
     refresh_dimensions(products, inventory, warehouse)
@@ -231,7 +230,7 @@ def backfill_clean_orders(spark: SparkSession, orders: DataFrame, products: Data
         accepted = [r["file_date"] for r in pending if r["file_date"] in set(batch) and r["accepted"]]
         if accepted:
             lines = orders.filter(F.col("file_date").isin(accepted))
-            stored.merge_by_file(spark, cleaning.clean_orders(lines, products, keep=("file_date",), accepted=True),
+            stored.merge_by_file(cleaning.clean_orders(lines, products, keep=("file_date",), accepted=True),
                                  warehouse.clean_orders)
         record = spark.createDataFrame([(f, f not in rejected) for f in batch], "file_date string, accepted boolean")
         stored.append_rows(record.withColumn("loaded_at", F.current_timestamp()), warehouse.loaded_files)
@@ -257,7 +256,7 @@ def merge_late_lines(spark: SparkSession, orders: DataFrame, products: DataFrame
     """
     clean = cleaning.clean_orders(orders, products, keep=("file_date",))
     late = clean.filter(F.col("order_date").isNotNull() & (F.col("order_date") != file_day("file_date")))
-    stored.merge_by_file(spark, late, warehouse.clean_orders)
+    stored.merge_by_file(late, warehouse.clean_orders)
     return stored.read_clean_table(spark, warehouse.clean_orders)
 
 

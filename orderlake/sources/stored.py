@@ -1,10 +1,10 @@
 """Stored tables: Parquet folders that outlive a run.
 
-The clean order table is partitioned by ``order_date``; each row also keeps the
-``file_date`` of the daily file it came in. Replacing one order date rewrites its
-folder. Merging lines rewrites only the dates that receive lines, replacing the rows
-that came from the same files, so a rerun gives the same table instead of appending
-copies.
+The clean order table is partitioned by ``order_date`` and, within a date, by the
+``file_date`` of the daily file the rows came in. Replacing one order date rewrites its
+folder. Merging lines rewrites only the folders of the files that bring them, so late
+lines leave the rest of their date alone, and a rerun gives the same table instead of
+appending copies.
 
 Writes never delete anything outside the folder being replaced.
 """
@@ -12,15 +12,12 @@ Writes never delete anything outside the folder being replaced.
 from __future__ import annotations
 
 import datetime as dt
-import os
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from orderlake.operators.joins import broadcast_if_small
 from orderlake.schemas import CLEAN_COLUMNS, STORED_CLEAN_ORDERS
-from orderlake.session import ensure_checkpoint_dir
 
 DEFAULT_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
@@ -29,20 +26,14 @@ def table_path(warehouse: str, name: str) -> str:
     return f"{warehouse.rstrip('/')}/{name}"
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether a file or folder exists, on the file system that Spark would use for ``path``."""
     jvm = spark.sparkContext._jvm
     hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
     fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
     return fs.exists(hadoop_path)
 
 
-def path_exists(spark: SparkSession, path: str) -> bool:
-    """Whether a file or folder exists (on any Hadoop-supported file system)."""
-    if "://" not in path and not path.startswith("file:"):
-        return os.path.exists(path)
-    return _exists(spark, path)
-
-
 def replace_table(df: DataFrame, path: str) -> None:
     """Replace a whole unpartitioned table (schema and rows)."""
     df.write.mode("overwrite").parquet(path)
@@ -82,10 +73,10 @@ def _grouped_by_folder(rows: DataFrame, *keys: str) -> DataFrame:
 
 
 def _write_by_date(rows: DataFrame, path: str, overwrite: str) -> None:
-    (_grouped_by_folder(rows.select(*CLEAN_COLUMNS, "file_date"), "order_date")
+    (_grouped_by_folder(rows.select(*CLEAN_COLUMNS, "file_date"), "order_date", "file_date")
      .write.mode("overwrite")
      .option("partitionOverwriteMode", overwrite)
-     .partitionBy("order_date")
+     .partitionBy("order_date", "file_date")
      .parquet(path))
 
 
@@ -96,7 +87,8 @@ def replace_day(rows: DataFrame, path: str, day: dt.date) -> None:
     """
     stored = rows.filter(F.col("order_date") == F.lit(day)).select(
         *[c for c in CLEAN_COLUMNS if c != "order_date"], "file_date")
-    stored.write.mode("overwrite").parquet(day_folder(path, day))
+    (stored.write.mode("overwrite").option("partitionOverwriteMode", "static")
+     .partitionBy("file_date").parquet(day_folder(path, day)))
 
 
 def replace_partitioned(rows: DataFrame, path: str) -> None:
@@ -104,29 +96,14 @@ def replace_partitioned(rows: DataFrame, path: str) -> None:
     _write_by_date(rows, path, "static")
 
 
-def merge_by_file(spark: SparkSession, rows: DataFrame, path: str) -> None:
+def merge_by_file(rows: DataFrame, path: str) -> None:
     """Write clean lines (with ``file_date``) under their own order dates.
 
-    For every order date that receives lines, the stored rows that came from the same
-    files are replaced by the incoming ones and rows from other files are kept.
-    Writing the same lines again therefore leaves the table unchanged, and dates
-    that receive nothing are not touched. The new content of the touched dates is
-    checkpointed before the write, so the write never reads the folders it replaces.
+    For every order date and file that lines come from, the stored rows are replaced by
+    the incoming ones. Writing the same lines again therefore leaves the table
+    unchanged, and nothing that is stored is read or moved.
     """
-    incoming = rows.select(*CLEAN_COLUMNS, "file_date")
-    if not path_exists(spark, path):
-        # Nothing stored yet: a plain write, without moving folders at commit.
-        _write_by_date(incoming, path, "static")
-        return
-    ensure_checkpoint_dir(spark)
-    keys = incoming.select("order_date", "file_date").distinct()
-    existing = read_clean_table(spark, path, with_file=True).filter(dates_filter(keys))
-    replaced = keys.select(F.col("order_date").alias("k_date"), F.col("file_date").alias("k_file"))
-    kept = existing.join(broadcast_if_small(replaced),
-                         existing["order_date"].eqNullSafe(F.col("k_date")) & (existing["file_date"] == F.col("k_file")),
-                         "left_anti")
-    merged = kept.unionByName(incoming).checkpoint(eager=True)
-    _write_by_date(merged, path, "dynamic")
+    _write_by_date(rows, path, "dynamic")
 
 
 def dates_filter(rows: DataFrame, column: str = "order_date"):

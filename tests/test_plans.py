@@ -92,7 +92,7 @@ def test_all_cancelled_file_empties_the_day(spark, source, warehouse, tmp_path):
         order(20, "2025-03-16", 1001, 1, "10.00", 9, "completed", "20250316")])
     jobs.load_day(spark, first, run_date="20250316", warehouse=warehouse)
     assert sum(table_rows(spark, warehouse).values()) == 1
-    rows = jobs.load_day(spark, source, run_date="20250316", warehouse=warehouse).collect()
+    rows = jobs.load_day(spark, source, run_date="20250316", warehouse=warehouse).day_rows.collect()
     assert rows == [] and sum(table_rows(spark, warehouse).values()) == 0
 
 
@@ -100,8 +100,8 @@ def test_missing_file_skip_keeps_and_clear_empties(spark, source, warehouse, tmp
     other = write_source(spark, str(tmp_path / "other"), orders=[
         order(30, "2025-03-15", 1001, 1, "10.00", 9, "completed", "20250315")])
     jobs.load_day(spark, other, run_date="20250315", warehouse=warehouse)
-    assert len(jobs.load_day(spark, source, run_date="20250315", warehouse=warehouse).collect()) == 1
-    assert jobs.load_day(spark, source, run_date="20250315", warehouse=warehouse, on_missing="clear").collect() == []
+    assert len(jobs.load_day(spark, source, run_date="20250315", warehouse=warehouse).day_rows.collect()) == 1
+    assert jobs.load_day(spark, source, run_date="20250315", warehouse=warehouse, on_missing="clear").day_rows.collect() == []
 
 
 def test_malformed_file_fails_without_changes(spark, source, warehouse):
@@ -152,8 +152,8 @@ def test_backfill_resumes_without_losing_or_doubling(spark, source, warehouse):
 def test_interrupted_batch_written_twice_is_not_doubled(spark, source, warehouse):
     orders, products = tables.daily_orders(spark, source), tables.products(spark, source)
     lines = cleaning.clean_orders(orders, products, keep=("file_date",))
-    stored.merge_by_file(spark, lines, f"{warehouse}/clean_orders")
-    stored.merge_by_file(spark, lines, f"{warehouse}/clean_orders")
+    stored.merge_by_file(lines, f"{warehouse}/clean_orders")
+    stored.merge_by_file(lines, f"{warehouse}/clean_orders")
     assert table_rows(spark, warehouse) == clean_rows(spark, source)
 
 
@@ -213,8 +213,7 @@ def test_export_round_trip_with_awkward_text(spark, tmp_path):
     back = jobs.export_extracted_stage(spark, source, out_dir=out)
     assert [tuple(r) for r in back.collect()] == [tuple(o[:7]) for o in orders]
     from orderlake.sources import csv
-    from orderlake.schemas import PRODUCTS
-    assert sorted(tuple(r) for r in csv.read_csv(spark, f"{out}/products", PRODUCTS).collect()) == sorted(products)
+    assert sorted(tuple(r) for r in csv.read_products_csv(spark, f"{out}/products").collect()) == sorted(products)
     again = jobs.export_extracted_stage(spark, source, out_dir=out)
     assert again.count() == 1
 
