@@ -1,14 +1,14 @@
 """Structured Streaming jobs over daily order files as they land.
 
-Daily files land in a folder (one folder per ``file_date``, as written by any
-partitioned writer). The file source picks files up oldest first by modification
-time, which is their landing order, and the stream's checkpoint records which files
-each micro-batch took, so a restarted job resumes after the last committed batch.
-
-Whole-file rules (a file with malformed order dates is rejected entirely) need all
-of a file's rows at once, which a streaming operator cannot see, so every job here
-processes each micro-batch with ``foreachBatch``: a file is never split across
-micro-batches. Every write is keyed by the micro-batch id (or, in the clean table,
+A day's lines land under ``lines/file_date=...``, in as many part files as their writer
+likes. When all of them are there, ``announce_day`` adds a small file under ``days``. The
+stream follows those announcements, oldest first by modification time, and its checkpoint
+records which ones each micro-batch took, so a restarted job resumes after the last
+committed batch. Each day is announced once.
+
+Whole-file rules (a day with malformed order dates is rejected entirely) need all of a
+day's rows at once, so every job here reads the announced days in ``foreachBatch``: a day
+is never split across micro-batches. Every write is keyed by the micro-batch id (or, in the clean table,
 by source file): a batch that is re-run after a failure has the same id and the same
 files, so it replaces the rows it wrote before instead of adding copies, which
 together with the checkpoint gives exactly-once results.
@@ -23,13 +23,13 @@ from pyspark.sql import functions as F
 
 from orderlake.functions import day_diff, is_malformed_order_date, percent, sum_net
 from orderlake.operators import cleaning, quality, reports
-from orderlake.operators.joins import broadcast_if_small, join_lookup
+from orderlake.operators.joins import broadcast_if_small
 from orderlake.schemas import DAILY_ORDERS, ORDER_LINE_COLUMNS, TOTAL
 from orderlake.session import ensure_checkpoint_dir
 from orderlake.sources import stored
 
-# Files taken per micro-batch: a day's file per batch in steady state, more on catch-up.
-FILES_PER_BATCH = 1
+# Days taken per micro-batch: one in steady state, more on catch-up.
+DAYS_PER_BATCH = 1
 # Lines dated more than this many days before their file's day raise an alert.
 LATE_ALERT_DAYS = 2
 
@@ -48,21 +48,29 @@ class StreamPaths:
         return stored.table_path(self.root, name)
 
 
-def read_landed_files(spark: SparkSession, landing_dir: str, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
-    """The landing folder as a stream of order lines, oldest file first."""
-    return (spark.readStream.schema(DAILY_ORDERS)
-            .option("maxFilesPerTrigger", files_per_batch)
-            .option("latestFirst", "false")
-            .parquet(landing_dir))
+def announce_day(spark: SparkSession, landing_dir: str, file_date: str) -> None:
+    """Tell streams that all lines of a daily file have landed."""
+    (spark.createDataFrame([(file_date,)], "file_date string").coalesce(1)
+     .write.mode("append").json(f"{landing_dir.rstrip('/')}/days"))
 
 
-def run(stream: DataFrame, process, paths: StreamPaths, continuous_seconds: int | None = None):
-    """Run ``process(batch, batch_id)`` on every micro-batch.
+def run(spark: SparkSession, landing_dir: str, days_per_batch: int, process, paths: StreamPaths,
+        continuous_seconds: int | None = None):
+    """Run ``process(lines, batch_id)`` on the whole days of every micro-batch.
 
-    By default all files that have landed are processed and the call returns; with
+    By default all days that were announced are processed and the call returns; with
     ``continuous_seconds`` the query keeps polling at that interval and is returned.
     """
-    writer = stream.writeStream.foreachBatch(process).option("checkpointLocation", paths.checkpoint)
+    base = landing_dir.rstrip("/")
+    announced = (spark.readStream.schema("file_date string")
+                 .option("maxFilesPerTrigger", days_per_batch).option("latestFirst", "false").json(f"{base}/days"))
+
+    def read_days(batch: DataFrame, batch_id: int) -> None:
+        days = [r[0] for r in batch.distinct().collect()]  # at most ``days_per_batch``
+        lines = spark.read.schema(DAILY_ORDERS).parquet(f"{base}/lines")
+        process(lines.filter(F.col("file_date").isin(days)), batch_id)
+
+    writer = announced.writeStream.foreachBatch(read_days).option("checkpointLocation", paths.checkpoint)
     if continuous_seconds is None:
         query = writer.trigger(availableNow=True).start()
         query.awaitTermination()
@@ -113,12 +121,12 @@ def clean_batch(spark: SparkSession, batch: DataFrame, products: DataFrame, path
     if not rejected.isEmpty():
         _write_by_batch(rejected, paths.table("quarantine"), batch_id)
     clean = cleaning.clean_orders(accepted, products, keep=("file_date",), accepted=True)
-    stored.merge_by_file(spark, clean, paths.table("clean_orders"))
+    stored.merge_by_file(clean, paths.table("clean_orders"))
     return clean
 
 
 def stream_clean_orders(spark: SparkSession, landing_dir: str, products: DataFrame, root: str,
-                        files_per_batch: int = FILES_PER_BATCH, continuous_seconds: int | None = None):
+                        days_per_batch: int = DAYS_PER_BATCH, continuous_seconds: int | None = None):
     """Clean daily files as they land into the date-partitioned clean table."""
     paths = StreamPaths(root)
 
@@ -127,14 +135,14 @@ def stream_clean_orders(spark: SparkSession, landing_dir: str, products: DataFra
         clean_batch(spark, batch, products, paths, batch_id)
         batch.unpersist()
 
-    query = run(read_landed_files(spark, landing_dir, files_per_batch), process, paths, continuous_seconds)
+    query = run(spark, landing_dir, days_per_batch, process, paths, continuous_seconds)
     return query if continuous_seconds else stored.read_clean_table(spark, paths.table("clean_orders"))
 
 
 # ------------------------------------------------------------------ daily revenue
 
 def stream_daily_revenue(spark: SparkSession, landing_dir: str, products: DataFrame, root: str,
-                         files_per_batch: int = FILES_PER_BATCH, continuous_seconds: int | None = None):
+                         days_per_batch: int = DAYS_PER_BATCH, continuous_seconds: int | None = None):
     """Keep the daily revenue report current as files land.
 
     Each batch merges its clean lines into the stored clean table, then recomputes
@@ -153,7 +161,7 @@ def stream_daily_revenue(spark: SparkSession, landing_dir: str, products: DataFr
         stored.replace_report_rows(reports.daily_revenue(lines), report_path)
         batch.unpersist()
 
-    query = run(read_landed_files(spark, landing_dir, files_per_batch), process, paths, continuous_seconds)
+    query = run(spark, landing_dir, days_per_batch, process, paths, continuous_seconds)
     if continuous_seconds:
         return query
     return _read_or_empty(spark, report_path, "total_daily_revenue decimal(38,2), top_category string, "
@@ -172,7 +180,7 @@ def late_alerts(accepted: DataFrame, days: int = LATE_ALERT_DAYS) -> DataFrame:
                     "file_date", "landed_at", late.alias("days_late")))
 
 
-def stream_late_line_alerts(spark: SparkSession, landing_dir: str, root: str, files_per_batch: int = FILES_PER_BATCH,
+def stream_late_line_alerts(spark: SparkSession, landing_dir: str, root: str, days_per_batch: int = DAYS_PER_BATCH,
                             continuous_seconds: int | None = None):
     """Alert on order lines that arrive more than two days after their order date."""
     paths = StreamPaths(root)
@@ -184,7 +192,7 @@ def stream_late_line_alerts(spark: SparkSession, landing_dir: str, root: str, fi
         _write_by_batch(late_alerts(accepted), alerts_path, batch_id)
         batch.unpersist()
 
-    query = run(read_landed_files(spark, landing_dir, files_per_batch), process, paths, continuous_seconds)
+    query = run(spark, landing_dir, days_per_batch, process, paths, continuous_seconds)
     if continuous_seconds:
         return query
     schema = ("order_id bigint, product_id bigint, user_id bigint, order_status string, order_date date, "
@@ -196,7 +204,7 @@ def stream_late_line_alerts(spark: SparkSession, landing_dir: str, root: str, fi
 # ------------------------------------------------------------------ new customers
 
 def stream_new_customers(spark: SparkSession, landing_dir: str, products: DataFrame, root: str,
-                         files_per_batch: int = FILES_PER_BATCH, continuous_seconds: int | None = None):
+                         days_per_batch: int = DAYS_PER_BATCH, continuous_seconds: int | None = None):
     """Emit customers when first seen, revising the first order date when earlier lines land late.
 
     Each batch's per-customer earliest order date and arrival are stored under the
@@ -218,7 +226,7 @@ def stream_new_customers(spark: SparkSession, landing_dir: str, products: DataFr
                   .agg(F.min("order_date").alias("first_order_date"), F.min("landed_at").alias("first_seen_at")))
         firsts = firsts.persist()
         earlier = _read_or_empty(spark, firsts_path, firsts_schema).filter(F.col("batch_id") != batch_id)
-        before = (join_lookup(earlier, firsts.select("customer_id").distinct(), "customer_id", "left_semi")
+        before = (earlier.join(firsts.select("customer_id").distinct(), "customer_id", "left_semi")
                   .groupBy("customer_id").agg(F.min("first_order_date").alias("known_date")))
         now = firsts.select("customer_id", "first_order_date", F.col("first_seen_at").alias("seen_at"))
         events = (now.join(before, "customer_id", "left")
@@ -230,7 +238,7 @@ def stream_new_customers(spark: SparkSession, landing_dir: str, products: DataFr
         firsts.unpersist()
         batch.unpersist()
 
-    query = run(read_landed_files(spark, landing_dir, files_per_batch), process, paths, continuous_seconds)
+    query = run(spark, landing_dir, days_per_batch, process, paths, continuous_seconds)
     if continuous_seconds:
         return query
     return (_read_or_empty(spark, firsts_path, firsts_schema).groupBy("customer_id")
@@ -239,7 +247,7 @@ def stream_new_customers(spark: SparkSession, landing_dir: str, products: DataFr
 
 # ------------------------------------------------------------------ de-duplication
 
-def stream_dedupe_lines(spark: SparkSession, landing_dir: str, root: str, files_per_batch: int = FILES_PER_BATCH,
+def stream_dedupe_lines(spark: SparkSession, landing_dir: str, root: str, days_per_batch: int = DAYS_PER_BATCH,
                         continuous_seconds: int | None = None):
     """Emit each order line once, at its first arrival; later copies are dropped.
 
@@ -270,7 +278,7 @@ def stream_dedupe_lines(spark: SparkSession, landing_dir: str, root: str, files_
                         batch_id)
         batch.unpersist()
 
-    query = run(read_landed_files(spark, landing_dir, files_per_batch), process, paths, continuous_seconds)
+    query = run(spark, landing_dir, days_per_batch, process, paths, continuous_seconds)
     if continuous_seconds:
         return query
     return _read_or_empty(spark, seen_path, line_schema).select(*ORDER_LINE_COLUMNS, "file_date", "landed_at")
@@ -279,7 +287,7 @@ def stream_dedupe_lines(spark: SparkSession, landing_dir: str, root: str, files_
 # ------------------------------------------------------------------ product statistics
 
 def stream_product_performance(spark: SparkSession, landing_dir: str, products: DataFrame, root: str,
-                               files_per_batch: int = FILES_PER_BATCH, continuous_seconds: int | None = None):
+                               days_per_batch: int = DAYS_PER_BATCH, continuous_seconds: int | None = None):
     """Keep per-product sales statistics current as files land (every product, no top-N cut).
 
     Additive parts (units, net revenue, returned units) are stored per batch and
@@ -305,7 +313,7 @@ def stream_product_performance(spark: SparkSession, landing_dir: str, products:
         joined.unpersist()
         batch.unpersist()
 
-    query = run(read_landed_files(spark, landing_dir, files_per_batch), process, paths, continuous_seconds)
+    query = run(spark, landing_dir, days_per_batch, process, paths, continuous_seconds)
     if continuous_seconds:
         return query
     return product_statistics_from_parts(spark, parts_path, orders_path)
@@ -333,7 +341,7 @@ def product_statistics_from_parts(spark: SparkSession, parts_path: str, orders_p
 
 
 __all__ = [
-    "StreamPaths", "clean_batch", "late_alerts", "read_landed_files", "run", "split_by_file",
+    "StreamPaths", "announce_day", "clean_batch", "late_alerts", "run", "split_by_file",
     "stream_clean_orders", "stream_daily_revenue", "stream_dedupe_lines", "stream_late_line_alerts",
     "stream_new_customers", "stream_product_performance",
 ]

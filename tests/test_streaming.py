@@ -31,8 +31,11 @@ ORDERS = [
 def land(spark, source, landing, file_dates):
     orders = tables.daily_orders(spark, source).filter(F.col("file_date").isin(file_dates))
     for file_date in file_dates:
-        folder = os.path.join(landing, f"file_date={file_date}")
-        orders.filter(F.col("file_date") == file_date).drop("file_date").coalesce(1).write.parquet(folder)
+        # Each line lands in a part file of its own, so malformed text comes in just one of them.
+        folder = os.path.join(landing, "lines", f"file_date={file_date}")
+        lines = orders.filter(F.col("file_date") == file_date).drop("file_date")
+        lines.repartitionByRange(3, "order_id", "product_id").write.parquet(folder)
+        landed_files.announce_day(spark, landing, file_date)
 
 
 def as_counter(df):
