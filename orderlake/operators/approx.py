@@ -16,7 +16,6 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from orderlake.functions import month_offset, net_amount, percent
-from orderlake.operators.joins import broadcast_if_small
 from orderlake.operators.reports import customer_months
 
 # Size of distinct-count sketches (2^lg_k buckets): relative standard error about
@@ -116,8 +115,7 @@ def sampled_category_revenue(clean: DataFrame, fraction: float = SAMPLE_FRACTION
                   F.percentile_approx(F.abs("y"), SIZE_CUT_QUANTILE, QUANTILE_ACCURACY).alias("cut"))
              .withColumn("fraction", base)
              .withColumnRenamed("category", "stratum"))
-    # One row per category: small by construction.
-    keyed = lines.join(broadcast_if_small(rates), lines["category"].eqNullSafe(F.col("stratum")), "inner")
+    keyed = lines.join(rates, lines["category"].eqNullSafe(F.col("stratum")), "inner")
     by_size = F.when(F.col("cut") > 0, F.abs("y") / F.col("cut")).otherwise(F.lit(0.0))
     chance = F.least(F.lit(1.0), F.greatest(F.col("fraction"), by_size))
     sample = keyed.withColumn("p", chance).filter(F.col("draw") < F.col("p"))

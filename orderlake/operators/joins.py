@@ -5,7 +5,8 @@ may hold far more), so a shuffle join on the product key would send the hot key
 single task. Broadcasting the lookup side avoids the shuffle and the skew, but is
 only safe when that side is known to be small. ``join_lookup`` measures the lookup
 side (row count and string bytes, one pass over a small table) and broadcasts it
-under a budget; above the budget it falls back to a shuffle join, where adaptive
+under a budget. It is meant for stored tables; for derived ones a plain join lets
+adaptive execution decide from the sizes it sees. Above the budget it falls back to a shuffle join, where adaptive
 execution splits skewed partitions.
 """
 
@@ -24,23 +25,8 @@ _FIXED_WIDTH = 8
 _ROW_OVERHEAD = 32
 
 
-# Measured sizes by plan, so a lookup joined several times in one session is measured
-# once. A stale size can only change whether a join is broadcast, never its result.
-_MEASURED: dict[int, tuple[int, int]] = {}
-_MEASURED_LIMIT = 256
-
-
 def estimated_size(df: DataFrame) -> tuple[int, int]:
-    """(rows, estimated bytes) of a DataFrame, measured in one aggregate pass."""
-    key = df.semanticHash()
-    if key not in _MEASURED:
-        if len(_MEASURED) >= _MEASURED_LIMIT:
-            _MEASURED.clear()
-        _MEASURED[key] = _measure(df)
-    return _MEASURED[key]
-
-
-def _measure(df: DataFrame) -> tuple[int, int]:
+    """(rows, estimated bytes) of a DataFrame as it is now, measured in one aggregate pass."""
     string_cols = [f.name for f in df.schema.fields if isinstance(f.dataType, T.StringType)]
     fixed = len(df.schema.fields) - len(string_cols)
     text_bytes = F.lit(0).cast("long")

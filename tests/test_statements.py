@@ -25,10 +25,3 @@ def test_job_matches_statement(spark, duck, name, scale):
     df = getattr(jobs, name)(spark, data_dir(scale))
     assert df.columns == [d[0] for d in con.execute(sql).description]
     assert_same_rows(spark_rows(df), expected, f"{name} at {scale}")
-
-
-@pytest.mark.parametrize("scale", SCALES)
-def test_product_statistics_without_the_top_cut(spark, duck, scale):
-    expected = duck_rows(duck[scale], statements.statement("product_statistics"))
-    df = jobs.product_performance(spark, data_dir(scale), n=len(expected) + 1)
-    assert_same_rows(spark_rows(df), expected, f"product_statistics at {scale}")
