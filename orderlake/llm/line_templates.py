@@ -21,6 +21,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from orderlake.operators.joins import broadcast_if_small
+from orderlake.session import ensure_checkpoint_dir
+
 MIN_WORDS = 4
 LEADING_WORDS = 3
 MIN_DOCUMENTS = 10
@@ -47,13 +50,16 @@ def _lines(docs: DataFrame) -> DataFrame:
 
 def recurring_lines(docs: DataFrame) -> DataFrame:
     """(doc_id, version, place) of the lines to drop."""
+    ensure_checkpoint_dir(docs.sparkSession)
     lines = _lines(docs)
     leaves = (lines.select("leaf", "sketch", "version").distinct().groupBy("leaf", "sketch").count()
               .groupBy("leaf").agg(F.count("*").alias("documents"), F.sum("count").alias("texts"), F.max("count").alias("most"))
               .filter((F.col("documents") >= MIN_DOCUMENTS) & (F.col("most") <= MAX_SKETCH_SHARE * F.col("texts")))
-              .select("leaf"))
-    # Only lines in such leaves go on. They are shuffled once, by leaf.
-    members = lines.join(leaves, "leaf").withColumn("words", F.split(F.regexp_replace("line", _VARIABLE, "<*>"), " "))
+              .select("leaf").checkpoint())
+    # Only lines in such leaves go on. Their leaves are broadcast if a count shows that
+    # they are few; then no line is shuffled before it is known to matter.
+    members = (lines.join(broadcast_if_small(leaves), "leaf")
+               .withColumn("words", F.split(F.regexp_replace("line", _VARIABLE, "<*>"), " ")).drop("line").checkpoint())
     counts = (members.select("leaf", "sketch", "words").distinct()
               .select("leaf", F.posexplode("words").alias("at", "word")).groupBy("leaf", "at", "word").count())
     sizes = counts.filter("at = 0").groupBy("leaf").agg(F.sum("count").alias("size"))
