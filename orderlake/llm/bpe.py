@@ -33,7 +33,9 @@ from pyspark.sql import DataFrame
 
 from orderlake.llm.documents import map_documents
 
-CACHED_WORDS = 500_000
+# Words kept in each generation of a cache. A full generation replaces the one before, from
+# which words still in use are taken over.
+CACHED_WORDS = 250_000
 
 _SPACE = "\\t-\\r \\x85\\xa0\\u1680\\u2000-\\u200a\\u2028\\u2029\\u202f\\u205f\\u3000"
 _WORD_GAP = re.compile(f" (?=[^{_SPACE}])")
@@ -182,7 +184,7 @@ class Encoder:
         made = self.v.made.get(token)
         if made is None:  # some vocabularies list tokens that their own merges never make
             made = self.v.made[token] = merge_all(self.v, self.v.bytes_of[token]) == [token]
-        if len(self.pairs) >= 4 * CACHED_WORDS:
+        if len(self.pairs) >= 2 * CACHED_WORDS:
             self.pairs.clear()
         fits = self.pairs[left, token] = made and (left < 0 or self.v.together(left, token))
         return fits
@@ -210,6 +212,13 @@ class Encoder:
         self._start()
         return out
 
+    def encode(self, data: bytes) -> list[int]:
+        """The tokens of a whole word."""
+        if len(data) > self.wait:
+            return self.push(data) + self.finish()
+        self.pending = data
+        return self.finish()
+
 
 def merge_all(vocabulary: Vocabulary, data: bytes) -> list[int]:
     """Apply the merges to ``data`` in order of priority. Slow; for single tokens."""
@@ -230,8 +239,10 @@ class TextEncoder:
         self.v = vocabulary
         self.encoder = Encoder(vocabulary)
         self.words: dict[str, tuple[int, ...]] = {}
+        self.words_before: dict[str, tuple[int, ...]] = {}
         # By the text between two spaces: its tokens, the space before it included, and their ids as text.
         self.spaced: dict[str, tuple[tuple[int, ...], str]] = {}
+        self.spaced_before: dict[str, tuple[tuple[int, ...], str]] = {}
         self.special = re.compile("|".join(map(re.escape, vocabulary.special)) or "(?!)")
 
     def _words(self, text: str) -> tuple[tuple[int, ...], str]:
@@ -239,10 +250,12 @@ class TextEncoder:
         for word in word_pattern().findall(text):
             known = self.words.get(word)
             if known is None:
-                known = tuple(self.encoder.push(word.encode()) + self.encoder.finish())
+                known = self.words_before.get(word)
+                if known is None:
+                    known = tuple(self.encoder.encode(word.encode()))
                 if len(word) <= 64:
                     if len(self.words) >= CACHED_WORDS:
-                        self.words.clear()
+                        self.words, self.words_before = {}, self.words
                     self.words[word] = known
             ids += known
         return tuple(ids), ",".join(map(str, ids))
@@ -260,10 +273,10 @@ class TextEncoder:
             for i in missing:
                 word = rest[i]
                 if found[i] is None:
-                    found[i] = self._words(" " + word)
+                    found[i] = self.spaced_before.get(word) or self._words(" " + word)
                     if len(word) <= 64 and not word[0].isspace():
                         if len(self.spaced) >= CACHED_WORDS:
-                            self.spaced.clear()
+                            self.spaced, self.spaced_before = {}, self.spaced
                         self.spaced[word] = found[i]
         return [self._words(first), *found] if first else found
 
