@@ -43,9 +43,10 @@ def _lines(docs: DataFrame) -> DataFrame:
     sketch = F.array_min(F.transform(parts, lambda line: F.xxhash64(line)))
     lines = docs.select("doc_id", F.xxhash64("text").alias("version"), sketch.alias("sketch"),
                         F.posexplode(parts).alias("place", "line"))
-    words = F.octet_length("line") - F.octet_length(F.replace("line", F.lit(" "), F.lit(""))) + 1
     leading = F.regexp_replace(F.substring_index("line", " ", LEADING_WORDS), _VARIABLE, "<*>")
-    return lines.filter(words >= MIN_WORDS).withColumn("leaf", F.xxhash64(words, leading))
+    # The text before the n-th space is the whole line unless more than n words are there.
+    long = F.substring_index("line", " ", MIN_WORDS - 1) != F.col("line")
+    return lines.filter(long).withColumn("leaf", F.xxhash64(F.size(F.split("line", " ")), leading))
 
 
 def recurring_lines(docs: DataFrame) -> DataFrame:
