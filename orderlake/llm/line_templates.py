@@ -34,19 +34,20 @@ FIT_SHARE = 0.8
 # In a template's leaf, no sketch has more than this share of the different texts.
 MAX_SKETCH_SHARE = 0.2
 
-_VARIABLE = "[^ ]*[0-9][^ ]*"
+# A word with a digit. Looked for at word starts only, and without stepping back.
+_VARIABLE = "(?<![^ ])[^ 0-9]*+[0-9][^ ]*"
 
 
 def _lines(docs: DataFrame) -> DataFrame:
     """Lines with enough words: document, version (a hash of the text), sketch, place, leaf, line."""
-    parts = F.split("text", "\n")
-    sketch = F.array_min(F.transform(parts, lambda line: F.xxhash64(line)))
-    lines = docs.select("doc_id", F.xxhash64("text").alias("version"), sketch.alias("sketch"),
-                        F.posexplode(parts).alias("place", "line"))
+    sketch = F.array_min(F.transform("parts", lambda line: F.xxhash64(line)))
+    lines = (docs.select("doc_id", F.xxhash64("text").alias("version"), F.split("text", "\n").alias("parts"))
+             .select("doc_id", "version", sketch.alias("sketch"), F.posexplode("parts").alias("place", "line")))
     leading = F.regexp_replace(F.substring_index("line", " ", LEADING_WORDS), _VARIABLE, "<*>")
     # The text before the n-th space is the whole line unless more than n words are there.
     long = F.substring_index("line", " ", MIN_WORDS - 1) != F.col("line")
-    return lines.filter(long).withColumn("leaf", F.xxhash64(F.size(F.split("line", " ")), leading))
+    spaces = F.octet_length("line") - F.octet_length(F.replace("line", F.lit(" "), F.lit("")))
+    return lines.filter(long).withColumn("leaf", F.xxhash64(spaces, leading))
 
 
 def recurring_lines(docs: DataFrame) -> DataFrame:
