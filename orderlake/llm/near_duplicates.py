@@ -36,8 +36,8 @@ from orderlake.session import ensure_checkpoint_dir
 BANDS = 32
 BAND_ROWS = 5
 COORDINATES = BANDS * BAND_ROWS
-# Clusters of more distinct sets are compared in tiles, two tiles to a task.
-TILE_SETS = 20_000
+# Clusters whose distinct sets hold more shingles are compared in tiles, two tiles to a task.
+TILE_SHINGLES = 4_000_000
 
 _LOWER = bytes.maketrans(b"ABCDEFGHIJKLMNOPQRSTUVWXYZ", b"abcdefghijklmnopqrstuvwxyz")
 _MIX = np.uint64(0xBF58476D1CE4E5B9)
@@ -158,13 +158,13 @@ def near_duplicate_groups(docs: DataFrame, words: int = 5, percent: int = 80) ->
     # Few bytes a document: cut the lineage here, so the texts are sketched once.
     sketched = map_documents(docs, sketches, "n_shingles long, same binary, bands array<long>").checkpoint()
     linkable = sketched.filter("doc_id is not null and same is not null")
-    distinct = linkable.groupBy("same").agg(F.min("doc_id").alias("first"), F.min("bands").alias("bands"))
+    distinct = linkable.groupBy("same").agg(F.min("doc_id").alias("first"), F.min("bands").alias("bands"), F.min("n_shingles").alias("size"))
     banded = distinct.select("first", F.explode("bands").alias("band"))
     least = banded.groupBy("band").agg(F.min("first").alias("least"), F.max("first").alias("most")).filter("least < most")
     # In each band all sets meet at the least id.
     meetings = (banded.join(least.select("band", "least"), "band").filter("first > least")
                 .select(F.col("least").alias("a"), F.col("first").alias("b")))
-    clusters = connected_components(meetings)
+    clusters = connected_components(meetings).join(distinct.select(F.col("first").alias("node"), "size"), "node")
     compared = _compare_clusters(docs, clusters, words, percent, kind)
     groups = connected_components(compared)
     first = distinct.select("same", "first").join(groups.select(F.col("node").alias("first"), "component"), "first", "left")
@@ -177,11 +177,10 @@ def near_duplicate_groups(docs: DataFrame, words: int = 5, percent: int = 80) ->
 
 def _compare_clusters(docs: DataFrame, clusters: DataFrame, words: int, percent: int, kind: str) -> DataFrame:
     """Links (a, b) that connect just what is similar within clusters of candidates."""
-    sizes = clusters.groupBy("component").count()
-    tiles = F.ceil(F.col("count") / TILE_SETS).cast("int")
+    sizes = clusters.groupBy("component").agg(F.ceil(F.sum("size") / TILE_SHINGLES).cast("int").alias("tiles"))
     # A large cluster is cut into tiles; a set goes to each task that compares its tile with another.
     placed = (clusters.join(sizes, "component")
-              .withColumn("tiles", tiles).withColumn("tile", F.pmod(F.xxhash64("node"), F.col("tiles")).cast("int"))
+              .withColumn("tile", F.pmod(F.xxhash64("node"), F.col("tiles")).cast("int"))
               .withColumn("other", F.explode(F.expr("sequence(0, tiles - 1)")))
               .select("node", "component", F.least("tile", "other").alias("low"), F.greatest("tile", "other").alias("high")))
     texts = (docs.select("doc_id", "text").join(placed, F.col("doc_id") == F.col("node"))
