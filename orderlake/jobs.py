@@ -13,9 +13,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderlake.functions import to_date
-from orderlake.operators import approx, cleaning, customers, graph, models, quality, reports, sales, stock
+from orderlake.operators import approx, audit, cleaning, customers, graph, models, quality, reports, sales, stock
 from orderlake.operators.joins import join_lookup
-from orderlake.plans import export, loading, nightly
+from orderlake.plans import export, loading, nightly, upkeep
 from orderlake.session import warehouse_dir
 from orderlake.sources import stored, tables
 
@@ -208,6 +208,16 @@ def day_over_day_revenue_change(spark: SparkSession, source_dir: str) -> DataFra
     return sales.day_over_day_change(daily_revenue(spark, source_dir))
 
 
+def product_return_reasons(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Return rates per product and quantity band, to find products whose bulk orders come back."""
+    return sales.return_rates_by_quantity(_clean(spark, source_dir))
+
+
+def revenue_audit(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Reported revenue per month: how much is real, doubled, repeated or misread."""
+    return audit.revenue_audit(cleaning.accepted_lines(tables.daily_orders(spark, source_dir)), tables.products(spark, source_dir))
+
+
 # ---------------------------------------------------------------- stock and catalogue
 
 def warehouse_stock_summary(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -243,6 +253,12 @@ def stock_cover_days(spark: SparkSession, source_dir: str) -> DataFrame:
     return stock.stock_cover_days(tables.inventory(spark, source_dir), clean, sales.latest_order_date(clean))
 
 
+def warehouse_rebalancing(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Stock transfers per product, from warehouses with plenty to those running short."""
+    clean = _clean(spark, source_dir)
+    return stock.warehouse_rebalancing(tables.inventory(spark, source_dir), clean, sales.latest_order_date(clean))
+
+
 # ---------------------------------------------------------------- input checks
 
 def validate_order_files(spark: SparkSession, source_dir: str, quarantine: str | None = None) -> DataFrame:
@@ -357,6 +373,22 @@ def nightly_report_run(spark: SparkSession, source_dir: str, *, run_date, wareho
                                       on_missing)
 
 
+def reconcile_loaded_days(spark: SparkSession, source_dir: str, *, warehouse: str) -> DataFrame:
+    """Dates on which the stored clean table lacks lines that have arrived, and the revenue missing there."""
+    return audit.reconcile_loaded_days(_clean(spark, source_dir), _clean(spark, source_dir, warehouse=warehouse),
+                                       tables.load_runs(spark, source_dir))
+
+
+def anonymize_lapsed_customers(spark: SparkSession, *, warehouse: str, after_days: int = upkeep.LAPSED_AFTER_DAYS) -> DataFrame:
+    """Remove the ids of customers who have not ordered for ``after_days`` from the stored clean table."""
+    return upkeep.anonymize_lapsed_customers(spark, loading.Warehouse(warehouse), after_days)
+
+
+def rebuild_reports(spark: SparkSession, *, warehouse: str) -> DataFrame:
+    """Rebuild the five stored reports from the stored tables; returns control totals."""
+    return upkeep.rebuild_reports(spark, loading.Warehouse(warehouse))
+
+
 def export_extracted_stage(spark: SparkSession, source_dir: str, *, out_dir: str) -> DataFrame:
     """Export the catalogue, the stock and all daily order lines as header CSV."""
     orders, products, inventory = _inputs(spark, source_dir)

@@ -15,6 +15,8 @@ from orderlake.schemas import TOTAL
 TOP_PER_CATEGORY = 5
 # Length of the trailing revenue window, in days (the day itself included).
 ROLLING_DAYS = 7
+# Least quantities of the bands in which return rates are compared; the last is bulk.
+QUANTITY_BANDS = (1, 5, 20)
 
 
 def _units_or_zero(column: str = "quantity"):
@@ -153,6 +155,17 @@ def rolling_revenue(daily: DataFrame, days: int = ROLLING_DAYS) -> DataFrame:
     return daily.select("order_date", "total_daily_revenue").join(window, "order_date", "inner")
 
 
+def return_rates_by_quantity(clean: DataFrame, bands: tuple[int, ...] = QUANTITY_BANDS) -> DataFrame:
+    """Return rates per product and quantity band, next to the rate of the product's smaller orders."""
+    band = F.array_max(F.filter(F.array(*[F.lit(b).cast("bigint") for b in bands]), lambda least: least <= F.col("quantity")))
+    counted = (clean.filter(F.col("product_id").isNotNull() & (F.col("quantity") >= min(bands)))
+               .groupBy("product_id", band.alias("min_quantity"))
+               .agg(F.count("*").alias("lines"), F.count_if("is_returned").alias("returned_lines")))
+    smaller = Window.partitionBy("product_id").orderBy("min_quantity").rowsBetween(Window.unboundedPreceding, -1)
+    return counted.select("*", percent("returned_lines", "lines").alias("return_rate_percent"),
+                          percent(F.sum("returned_lines").over(smaller), F.sum("lines").over(smaller)).alias("smaller_orders_rate_percent"))
+
+
 def day_over_day_change(daily: DataFrame) -> DataFrame:
     """Change of daily revenue against the previous date that has a row.
 

@@ -68,6 +68,14 @@ def duplicate_catalogue_listings(products: DataFrame) -> DataFrame:
             .filter(F.col("listing_count") > 1))
 
 
+def recent_units(clean: DataFrame, window_end: dt.date | None, window_days: int = COVER_WINDOW_DAYS) -> DataFrame:
+    """Units sold per product (``units_28d``) in the ``window_days`` that end on ``window_end``."""
+    # Without any dated line there is no window, and the comparison with null keeps nothing.
+    end = F.lit(window_end).cast("date")
+    return (clean.filter(F.col("order_date").between(F.date_sub(end, window_days - 1), end) & F.col("product_id").isNotNull())
+            .groupBy("product_id").agg(F.sum("quantity").cast("bigint").alias("units_28d")))
+
+
 def stock_cover_days(inventory: DataFrame, clean: DataFrame, window_end: dt.date | None,
                      window_days: int = COVER_WINDOW_DAYS) -> DataFrame:
     """Days of stock left per stocked product at its sales rate over the last ``window_days``.
@@ -76,17 +84,33 @@ def stock_cover_days(inventory: DataFrame, clean: DataFrame, window_end: dt.date
     """
     stock = (inventory.filter(F.col("product_id").isNotNull())
              .groupBy("product_id").agg(F.sum("stock_on_hand").cast("bigint").alias("total_stock")))
-    if window_end is None:
-        sold = stock.select("product_id").limit(0).withColumn("units_28d", F.lit(0).cast("bigint"))
-    else:
-        start = window_end - dt.timedelta(days=window_days - 1)
-        sold = (clean.filter(F.col("order_date").between(F.lit(start), F.lit(window_end))
-                             & F.col("product_id").isNotNull())
-                .groupBy("product_id").agg(F.sum("quantity").cast("bigint").alias("units_28d")))
-    joined = stock.join(sold, "product_id", "left")
+    joined = stock.join(recent_units(clean, window_end, window_days), "product_id", "left")
     units = F.coalesce(F.col("units_28d"), F.lit(0)).cast("bigint")
     rate = units.cast("double") / F.lit(float(window_days))
     return joined.select(
         "product_id", "total_stock", units.alias("units_28d"), rate.alias("avg_daily_units"),
         F.when((rate != 0) & F.col("total_stock").isNotNull(), F.col("total_stock").cast("double") / rate)
         .alias("cover_days"))
+
+
+def warehouse_rebalancing(inventory: DataFrame, clean: DataFrame, window_end: dt.date | None,
+                          threshold: int = LOW_STOCK_THRESHOLD) -> DataFrame:
+    """Stock transfers per product, from warehouses that can spare units to those running short.
+
+    A warehouse is short below ``threshold``. It can give what it holds above both the
+    threshold and the product's recent sales. Every giving and short warehouse of a product
+    are shown together, each pair judged alone. Codes are compared trimmed, in upper case.
+    """
+    code = F.upper(F.trim("warehouse_id"))
+    held = (inventory.filter(F.col("product_id").isNotNull() & F.col("stock_on_hand").isNotNull() & (code != ""))
+            .groupBy("product_id", code.alias("warehouse")).agg(F.sum("stock_on_hand").alias("stock")))
+    short = (held.filter(F.col("stock") < threshold)
+             .select("product_id", F.col("warehouse").alias("to_warehouse"), F.col("stock").alias("to_stock")))
+    units = F.coalesce("units_28d", F.lit(0).cast("bigint"))
+    reserve = F.greatest(F.lit(threshold).cast("bigint"), "units_28d")
+    giving = (held.filter(F.col("stock") > threshold).join(recent_units(clean, window_end), "product_id", "left")
+              .withColumn("units_28d", units).filter(F.col("stock") > reserve)
+              .select("product_id", F.col("warehouse").alias("from_warehouse"), F.col("stock").alias("from_stock"), "units_28d"))
+    return giving.join(short, "product_id").select(
+        "product_id", "from_warehouse", "to_warehouse", "from_stock", "to_stock", "units_28d",
+        F.least(F.lit(threshold) - F.col("to_stock"), F.col("from_stock") - reserve).alias("transfer_units"))

@@ -265,3 +265,39 @@ def test_cleared_day_reads_back_empty_next_to_other_days(spark, source, warehous
     jobs.load_day(spark, source, run_date="20250315", warehouse=warehouse, on_missing="clear")
     days = [r.order_date for r in stored.read_clean_table(spark, f"{warehouse}/clean_orders").collect()]
     assert days == [dt.date(2025, 3, 18)]
+
+
+def test_reconciled_days_show_what_the_requested_loads_left_out(spark, source, warehouse):
+    jobs.replay_load_runs(spark, source, warehouse=warehouse)
+    found = {r[0].isoformat(): tuple(r)[1:] for r in jobs.reconcile_loaded_days(spark, source, warehouse=warehouse).collect()}
+    assert found == {
+        "2025-03-12": (1, 0, 1, D("10.00"), False),
+        "2025-03-13": (1, 1, 0, D("0.00"), True),
+        "2025-03-14": (4, 3, 1, D("20.00"), True),
+    }
+
+
+def test_lapsed_customers_are_forgotten_and_their_sales_kept(spark, tmp_path, warehouse):
+    orders = [order(1, "20240101", 1001, 1, "10.00", 7, "completed", "20240101"),
+              order(2, None, 1001, 1, "10.00", 7, "completed", "20240101"),
+              order(3, "20240101", 1001, 1, "10.00", 8, "completed", "20240101"),
+              order(3, "20240101", 1001, 1, "10.00", 8, "completed", "20240101"),
+              order(4, None, 1001, 1, "10.00", 9, "completed", "20250101"),
+              order(5, "20250101", 1001, 1, "10.00", 8, "completed", "20250101"),
+              order(6, "20240102", 1001, 1, "10.00", 6, "completed", "20250101")]
+    source = write_source(spark, str(tmp_path / "source"), orders=orders)
+    before = jobs.backfill_clean_orders(spark, source, warehouse=warehouse).collect()
+    expected = Counter(norm_rows([tuple(r[:1]) + (None if r["customer_id"] == 7 else r["customer_id"],) + tuple(r[2:]) for r in before]))
+    for _ in range(2):  # the second run changes nothing
+        jobs.anonymize_lapsed_customers(spark, warehouse=warehouse)
+        assert table_rows(spark, warehouse) == expected
+
+
+def test_rebuilt_reports_hold_the_whole_history(spark, source, warehouse):
+    jobs.backfill_clean_orders(spark, source, warehouse=warehouse)
+    for _ in range(2):
+        found = {r["report"]: (r["row_count"], r["control_total"]) for r in jobs.rebuild_reports(spark, warehouse=warehouse).collect()}
+        for name, column in (("daily_revenue", "total_daily_revenue"), ("product_performance", "net_revenue"),
+                             ("inventory_alerts", "stock_on_hand"), ("returns_analysis", "total_returns"), ("cohort_retention", "retained_in_month")):
+            rows = getattr(jobs, name)(spark, source).collect()
+            assert found[name] == (len(rows), sum(r[column] or 0 for r in rows))
