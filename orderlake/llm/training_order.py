@@ -8,8 +8,10 @@ slot of any number, and a run that stopped after slot s reads on at s + 1.
 
 Sequences are stored by slot in shards of equal size, each sequence on a fixed number of
 bytes. Slot s is in shard s // SHARD_SEQUENCES, at byte (s % SHARD_SEQUENCES) * stride.
+``sequences_from`` reads stored shards on from any slot.
 
-A null text counts as empty; each document ends with an end token, so an empty one still
+Tokens are the bytes of the text, or ids that a tokenizer has put in a column. A null
+text or a null list of ids counts as empty; each document ends with an end token, so an empty one still
 has a sequence. Null and repeated ids are kept; they only label sequences.
 """
 
@@ -31,9 +33,11 @@ from orderlake.session import checkpoint_dir, fresh_location
 SEQUENCE_TOKENS = 2_048
 SHARD_SEQUENCES = 1_024
 ROUNDS = 6
-# Tokens are the text's UTF-8 bytes, then these two ids.
+# Without a column of ids, tokens are the text's UTF-8 bytes, then these two ids.
 END, PAD = 256, 257
 TOKEN = np.dtype("<u2")
+# Ids of a tokenizer, whose vocabulary may pass 65,536.
+WIDE_TOKEN = np.dtype("<u4")
 
 
 def slots(numbers: np.ndarray, total: int, seed: int) -> np.ndarray:
@@ -57,7 +61,7 @@ def text_tokens(text: str | None) -> np.ndarray:
     return np.append(np.frombuffer((text or "").encode(), np.uint8).astype(TOKEN), TOKEN.type(END))
 
 
-def _sequences(docs: DataFrame) -> DataFrame:
+def _sequences(docs: DataFrame, tokens_column: str | None, end: int, pad: int) -> DataFrame:
     """Token sequences, numbered within the task that cut them: part, number, doc_id, tokens."""
     out = StructType.fromDDL(f"part int, number long, doc_id {docs.schema['doc_id'].dataType.simpleString()}, tokens binary")
     schema = to_arrow_schema(out)
@@ -68,9 +72,9 @@ def _sequences(docs: DataFrame) -> DataFrame:
             for start in range(0, batch.num_rows, 256):
                 rows = batch.slice(start, 256)
                 ids, tokens = [], []
-                for doc_id, text in zip(rows.column(0).to_pylist(), rows.column(1).to_pylist(), strict=True):
-                    own = text_tokens(text)
-                    own = np.pad(own, (0, -len(own) % SEQUENCE_TOKENS), constant_values=PAD)
+                for doc_id, value in zip(rows.column(0).to_pylist(), rows.column(1).to_pylist(), strict=True):
+                    own = text_tokens(value) if tokens_column is None else np.array([*(value or ()), end], WIDE_TOKEN)
+                    own = np.pad(own, (0, -len(own) % SEQUENCE_TOKENS), constant_values=pad)
                     tokens += [own[i:i + SEQUENCE_TOKENS].tobytes() for i in range(0, len(own), SEQUENCE_TOKENS)]
                     ids += [doc_id] * (len(tokens) - len(ids))
                 yield pa.RecordBatch.from_arrays(
@@ -78,25 +82,29 @@ def _sequences(docs: DataFrame) -> DataFrame:
                      pa.array(ids, schema.field("doc_id").type), pa.array(tokens, pa.binary())], schema=schema)
                 number += len(ids)
 
-    return docs.select("doc_id", "text").mapInArrow(cut, out)
+    return docs.select("doc_id", tokens_column or "text").mapInArrow(cut, out)
 
 
-def training_shards(docs: DataFrame, seed: int) -> DataFrame:
+def training_shards(docs: DataFrame, seed: int, tokens_column: str | None = None, end: int = END, pad: int = PAD) -> DataFrame:
     """The shards: shard, first_slot, n_sequences, stride, doc_ids (by slot), tokens (n_sequences * stride bytes).
 
+    ``tokens_column`` holds arrays of token ids, as ``bpe.encode_documents`` returns; ``end``
+    and ``pad`` are then the vocabulary's ids for the end of a document and for padding.
+    Ids take four bytes each, bytes of text two.
+
     Sequences are first stored with their numbers, in the shared checkpoint folder, so a
     task that has to run again cannot number them differently.
     """
     spark = docs.sparkSession
     stored = fresh_location(checkpoint_dir(spark), "sequences")
-    _sequences(docs).write.option("compression", "zstd").parquet(stored)
+    _sequences(docs, tokens_column, end, pad).write.option("compression", "zstd").parquet(stored)
     sequences = spark.read.parquet(stored)
     # One row for each task that cut sequences.
     sizes = dict(sequences.groupBy("part").count().collect())
     parts = sorted(sizes)
     total = sum(sizes.values())
     before = dict(zip(parts, accumulate((sizes[part] for part in parts), initial=0)))
-    stride = SEQUENCE_TOKENS * TOKEN.itemsize
+    stride = SEQUENCE_TOKENS * (TOKEN if tokens_column is None else WIDE_TOKEN).itemsize
 
     @F.pandas_udf("long")
     def slot(part, number):
@@ -129,3 +137,12 @@ def training_shards(docs: DataFrame, seed: int) -> DataFrame:
     by_shard = F.floor(F.col("slot") / SHARD_SEQUENCES)
     return (placed.select("slot", "doc_id", "tokens").repartitionByRange(min(shards, 100_000), by_shard)
             .sortWithinPartitions("slot").mapInArrow(pack, out))
+
+
+def sequences_from(shards: DataFrame, slot: int = 0) -> DataFrame:
+    """(slot, doc_id, tokens) of stored shards from ``slot`` on; earlier shards are not read."""
+    place = F.posexplode("doc_ids").alias("at", "doc_id")
+    return (shards.filter(F.col("shard") >= slot // SHARD_SEQUENCES).select("first_slot", "stride", "tokens", place)
+            .select((F.col("first_slot") + F.col("at")).alias("slot"), "doc_id",
+                    F.expr("substring(tokens, cast(at * stride + 1 as int), cast(stride as int))").alias("tokens"))
+            .filter(F.col("slot") >= slot))
