@@ -21,7 +21,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from orderlake.operators.joins import broadcast_if_small
+from orderlake.operators.joins import fits_broadcast
 from orderlake.session import ensure_checkpoint_dir
 
 MIN_WORDS = 4
@@ -58,16 +58,19 @@ def recurring_lines(docs: DataFrame) -> DataFrame:
               .groupBy("leaf").agg(F.count("*").alias("documents"), F.sum("count").alias("texts"), F.max("count").alias("most"))
               .filter((F.col("documents") >= MIN_DOCUMENTS) & (F.col("most") <= MAX_SKETCH_SHARE * F.col("texts")))
               .select("leaf").checkpoint())
-    # Only lines in such leaves go on. Their leaves are broadcast if a count shows that
-    # they are few; then no line is shuffled before it is known to matter.
-    members = (lines.join(broadcast_if_small(leaves), "leaf")
+    # Only lines in such leaves go on. What is known of each leaf is broadcast if a count
+    # shows that leaves are few; then a leaf with very many lines never meets in one task.
+    few = fits_broadcast(leaves)
+    members = (lines.join(F.broadcast(leaves) if few else leaves, "leaf")
                .withColumn("words", F.split(F.regexp_replace("line", _VARIABLE, "<*>"), " ")).drop("line").checkpoint())
     counts = (members.select("leaf", "sketch", "words").distinct()
               .select("leaf", F.posexplode("words").alias("at", "word")).groupBy("leaf", "at", "word").count())
     sizes = counts.filter("at = 0").groupBy("leaf").agg(F.sum("count").alias("size"))
     # At most 1 / FIXED_SHARE words are fixed at each place of a leaf.
-    fixed = (counts.join(sizes, "leaf").filter(F.col("count") >= FIXED_SHARE * F.col("size"))
-             .groupBy("leaf").agg(F.collect_set(F.xxhash64("at", "word")).alias("fixed")))
+    fixed = (counts.join(F.broadcast(sizes) if few else sizes, "leaf").filter(F.col("count") >= FIXED_SHARE * F.col("size"))
+             .groupBy("leaf").agg(F.collect_set(F.xxhash64("at", "word")).alias("fixed")).checkpoint())
+    if fits_broadcast(fixed.select("leaf", F.explode("fixed"))):
+        fixed = F.broadcast(fixed)
     own = F.transform("words", lambda word, at: F.xxhash64(at, word))
     fitting = F.size(F.filter(own, lambda word: F.array_contains("fixed", word)))
     return (members.join(fixed, "leaf").filter(fitting >= FIT_SHARE * F.size("words"))
