@@ -7,9 +7,10 @@ field. In a leaf, the words that many of its lines have at the same place are th
 part of a template; the rest is variable. A line is dropped when its leaf holds lines of
 enough documents and most of its words belong to the fixed part.
 
-Documents are told apart by a sketch, the least hash of their lines. Copies and near
-copies of one document mostly share it, so a leaf in which one sketch prevails holds a
-copied document and not a template; its lines are kept.
+Copies and near copies count as one document, so that their lines are kept. A text of which
+more than half stands in lines of other texts is taken for a copy; with n texts sharing such
+lines, each counts as 1 / n document. A text with some shared lines, such as a footer,
+counts in full.
 
 Words are separated by single spaces. Lines under ``MIN_WORDS`` and texts without lines
 stay as they are; so do null texts. Rows with equal ids and texts are treated alike,
@@ -21,7 +22,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from orderlake.operators.joins import fits_broadcast
+from orderlake.operators.joins import broadcast_if_small, fits_broadcast
 from orderlake.session import ensure_checkpoint_dir
 
 MIN_WORDS = 4
@@ -31,18 +32,16 @@ MIN_DOCUMENTS = 10
 FIXED_SHARE = 0.2
 # A line fits its leaf's template when this share of its words is fixed.
 FIT_SHARE = 0.8
-# In a template's leaf, no sketch has more than this share of the different texts.
-MAX_SKETCH_SHARE = 0.2
+# A text is a copy when more than this share of it stands in lines of other texts.
+COPIED_SHARE = 0.5
 
 # A word with a digit. Looked for at word starts only, and without stepping back.
 _VARIABLE = "(?<![^ ])[^ 0-9]*+[0-9][^ ]*"
 
 
 def _lines(docs: DataFrame) -> DataFrame:
-    """Lines with enough words: document, version (a hash of the text), sketch, place, leaf, line."""
-    sketch = F.array_min(F.transform("parts", lambda line: F.xxhash64(line)))
-    lines = (docs.select("doc_id", F.xxhash64("text").alias("version"), F.split("text", "\n").alias("parts"))
-             .select("doc_id", "version", sketch.alias("sketch"), F.posexplode("parts").alias("place", "line")))
+    """Lines with enough words: document, version (a hash of the text), place, leaf, line."""
+    lines = docs.select("doc_id", F.xxhash64("text").alias("version"), F.posexplode(F.split("text", "\n")).alias("place", "line"))
     leading = F.regexp_replace(F.substring_index("line", " ", LEADING_WORDS), _VARIABLE, "<*>")
     # The text before the n-th space is the whole line unless more than n words are there.
     long = F.substring_index("line", " ", MIN_WORDS - 1) != F.col("line")
@@ -50,20 +49,37 @@ def _lines(docs: DataFrame) -> DataFrame:
     return lines.filter(long).withColumn("leaf", F.xxhash64(spaces, leading))
 
 
+def copied_texts(docs: DataFrame) -> DataFrame:
+    """(version, weight) of texts that are copies: the share of a document that each stands for."""
+    parts = F.array_distinct(F.split("text", "\n"))
+    lines = (docs.select(F.xxhash64("text").alias("version"), parts.alias("parts"))
+             .select("version", F.octet_length(F.array_join("parts", "")).alias("size"), F.explode("parts").alias("line"))
+             .filter("line != ''").select("version", "size", F.xxhash64("line").alias("line"), F.octet_length("line").alias("length")))
+    shared = lines.select("version", "line").distinct().groupBy("line").agg(F.count("*").alias("texts")).filter("texts > 1")
+    return (lines.join(broadcast_if_small(shared.checkpoint()), "line").distinct().groupBy("version", "size")
+            .agg(F.sum("length").alias("copied"), F.percentile("texts", 0.5, F.col("length")).alias("texts"))
+            .filter(F.col("copied") > COPIED_SHARE * F.col("size")).select("version", (1 / F.col("texts")).alias("weight")))
+
+
+def _documents(texts: DataFrame, copied: DataFrame, *by: str) -> DataFrame:
+    """How many documents, copies counted as one, the different texts in each group stand for."""
+    weight = F.coalesce("weight", F.lit(1.0))
+    return (texts.select(*by, "version").distinct().join(copied, "version", "left")
+            .groupBy(*by).agg(F.round(F.sum(weight), 3).alias("documents")))
+
+
 def recurring_lines(docs: DataFrame) -> DataFrame:
     """(doc_id, version, place) of the lines to drop."""
     ensure_checkpoint_dir(docs.sparkSession)
     lines = _lines(docs)
-    leaves = (lines.select("leaf", "sketch", "version").distinct().groupBy("leaf", "sketch").count()
-              .groupBy("leaf").agg(F.count("*").alias("documents"), F.sum("count").alias("texts"), F.max("count").alias("most"))
-              .filter((F.col("documents") >= MIN_DOCUMENTS) & (F.col("most") <= MAX_SKETCH_SHARE * F.col("texts")))
-              .select("leaf").checkpoint())
+    copied = broadcast_if_small(copied_texts(docs).checkpoint())
+    leaves = _documents(lines, copied, "leaf").filter(F.col("documents") >= MIN_DOCUMENTS).select("leaf").checkpoint()
     # Only lines in such leaves go on. What is known of each leaf is broadcast if a count
     # shows that leaves are few; then a leaf with very many lines never meets in one task.
     few = fits_broadcast(leaves)
     members = (lines.join(F.broadcast(leaves) if few else leaves, "leaf")
                .withColumn("words", F.split(F.regexp_replace("line", _VARIABLE, "<*>"), " ")).drop("line").checkpoint())
-    counts = (members.select("leaf", "sketch", "words").distinct()
+    counts = (members.select("leaf", "version", "words").distinct()
               .select("leaf", F.posexplode("words").alias("at", "word")).groupBy("leaf", "at", "word").count())
     sizes = counts.filter("at = 0").groupBy("leaf").agg(F.sum("count").alias("size"))
     # At most 1 / FIXED_SHARE words are fixed at each place of a leaf.
