@@ -1,11 +1,12 @@
 """Drop lines whose template recurs across documents.
 
 Headers, footers, navigation and generated messages repeat with small changes: a date, a
-name, a counter. As in log parsing, lines go down a tree of fixed depth, by their number
-of words and then by their leading words, where a word with a digit counts as a variable
-field. In a leaf, the words that many of its lines have at the same place are the fixed
-part of a template; the rest is variable. A line is dropped when its leaf holds lines of
-enough documents and most of its words belong to the fixed part.
+name, a counter. As in log parsing, lines go down a tree, by their number of words and then
+by their leading words, where a word with a digit counts as a variable field. In a leaf, the
+words that more than half of the lines have at the same place are the fixed part of a
+template, and lines with most of these words belong to it. The other lines part by the most
+frequent word that is not fixed, and each part is searched for its own template, until no
+part has lines of enough documents. The lines of a template in enough documents are dropped.
 
 Copies and near copies count as one document, so that their lines are kept. A text of which
 more than half stands in lines of other texts is taken for a copy; with n texts sharing such
@@ -19,18 +20,20 @@ whatever the id is. Everything runs as DataFrame operations.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from orderlake.operators.joins import broadcast_if_small, fits_broadcast
+from orderlake.operators.joins import broadcast_if_small
 from orderlake.session import ensure_checkpoint_dir
 
 MIN_WORDS = 4
 LEADING_WORDS = 3
 MIN_DOCUMENTS = 10
-# A word is fixed when this share of its leaf's lines has it at the same place.
-FIXED_SHARE = 0.2
-# A line fits its leaf's template when this share of its words is fixed.
+# A word is fixed when more than this share of a group's lines has it at the same place.
+FIXED_SHARE = 0.5
+# A line fits its group's template when this share of its words is fixed.
 FIT_SHARE = 0.8
 # A text is a copy when more than this share of it stands in lines of other texts.
 COPIED_SHARE = 0.5
@@ -68,29 +71,48 @@ def _documents(texts: DataFrame, copied: DataFrame, *by: str) -> DataFrame:
             .groupBy(*by).agg(F.round(F.sum(weight), 3).alias("documents")))
 
 
+def _templates(forms: DataFrame) -> DataFrame:
+    """(form, template) of the lines that fit a template; ``forms`` has form, group, documents, n_words, keys.
+
+    A key stands for a word at its place. Lines part by a word that at most half of their
+    group has, so the number of steps grows with the logarithm of the largest group.
+    """
+    found = []
+    while not found or not forms.isEmpty():
+        words = forms.select("form", "group", "documents", "n_words", F.explode("keys").alias("key"))
+        sizes = forms.groupBy("group").agg(F.sum("documents").alias("size")).filter(F.col("size") >= MIN_DOCUMENTS)
+        counts = words.groupBy("group", "key").agg(F.sum("documents").alias("n"))
+        fixed = F.col("n") > FIXED_SHARE * F.col("size")
+        known = (counts.join(broadcast_if_small(sizes.checkpoint()), "group").filter(fixed | (F.col("n") >= MIN_DOCUMENTS))
+                 .select("group", "key", "n", fixed.alias("fixed")).checkpoint())
+        # Words that are rare in a group are as rare in its parts, and need not go on.
+        judged = (words.join(broadcast_if_small(known), ["group", "key"]).groupBy("form", "group", "documents", "n_words")
+                  .agg(F.count_if("fixed").alias("n_fixed"), F.collect_list("key").alias("keys"),
+                       F.max(F.when(~F.col("fixed"), F.struct("n", "key"))).alias("next")).checkpoint())
+        fits = F.col("n_fixed") >= FIT_SHARE * F.col("n_words")
+        found.append(judged.filter(fits).select("form", F.col("group").alias("template")))
+        forms = (judged.filter(~fits & F.col("next").isNotNull())
+                 .select("form", F.xxhash64("group", "next.key").alias("group"), "documents", "n_words", "keys"))
+    return reduce(DataFrame.unionByName, found)
+
+
 def recurring_lines(docs: DataFrame) -> DataFrame:
     """(doc_id, version, place) of the lines to drop."""
     ensure_checkpoint_dir(docs.sparkSession)
     lines = _lines(docs)
     copied = broadcast_if_small(copied_texts(docs).checkpoint())
     leaves = _documents(lines, copied, "leaf").filter(F.col("documents") >= MIN_DOCUMENTS).select("leaf").checkpoint()
-    # Only lines in such leaves go on. What is known of each leaf is broadcast if a count
-    # shows that leaves are few; then a leaf with very many lines never meets in one task.
-    few = fits_broadcast(leaves)
-    members = (lines.join(F.broadcast(leaves) if few else leaves, "leaf")
-               .withColumn("words", F.split(F.regexp_replace("line", _VARIABLE, "<*>"), " ")).drop("line").checkpoint())
-    counts = (members.select("leaf", "version", "words").distinct()
-              .select("leaf", F.posexplode("words").alias("at", "word")).groupBy("leaf", "at", "word").count())
-    sizes = counts.filter("at = 0").groupBy("leaf").agg(F.sum("count").alias("size"))
-    # At most 1 / FIXED_SHARE words are fixed at each place of a leaf.
-    fixed = (counts.join(F.broadcast(sizes) if few else sizes, "leaf").filter(F.col("count") >= FIXED_SHARE * F.col("size"))
-             .groupBy("leaf").agg(F.collect_set(F.xxhash64("at", "word")).alias("fixed")).checkpoint())
-    if fits_broadcast(fixed.select("leaf", F.explode("fixed"))):
-        fixed = F.broadcast(fixed)
-    own = F.transform("words", lambda word, at: F.xxhash64(at, word))
-    fitting = F.size(F.filter(own, lambda word: F.array_contains("fixed", word)))
-    return (members.join(fixed, "leaf").filter(fitting >= FIT_SHARE * F.size("words"))
-            .select("doc_id", "version", "place"))
+    # Only lines in such leaves go on. Tables that a count shows to be small are broadcast;
+    # then a line or leaf that is very common never meets in one task.
+    members = (lines.join(broadcast_if_small(leaves), "leaf").withColumn("line", F.regexp_replace("line", _VARIABLE, "<*>"))
+               .withColumn("form", F.xxhash64("leaf", "line")).checkpoint())
+    keys = F.transform(F.split("line", " "), lambda word, at: F.xxhash64(at, word))
+    forms = (_documents(members, copied, "form", "leaf", "line")
+             .select("form", F.col("leaf").alias("group"), "documents", F.size(keys).alias("n_words"), keys.alias("keys")))
+    fitting = members.select("doc_id", "version", "place", "form").join(broadcast_if_small(_templates(forms.checkpoint())), "form")
+    # One document may hold many lines of a template, so its documents are counted at the end.
+    recurring = _documents(fitting, copied, "template").filter(F.col("documents") >= MIN_DOCUMENTS).select("template")
+    return fitting.join(broadcast_if_small(recurring.checkpoint()), "template").select("doc_id", "version", "place")
 
 
 def drop_recurring_lines(docs: DataFrame) -> DataFrame:
