@@ -13,8 +13,9 @@ more than half stands in lines of other texts is taken for a copy; with n texts
 lines, each counts as 1 / n document. A text with some shared lines, such as a footer,
 counts in full.
 
-Words are separated by single spaces. Lines under ``MIN_WORDS`` and texts without lines
-stay as they are; so do null texts. Rows with equal ids and texts are treated alike,
+Words are separated by single spaces. Short lines can be templates too, except those without
+a word of letters: blank lines, numbers in a table and closing brackets carry no wording that
+could recur. Null texts stay as they are. Rows with equal ids and texts are treated alike,
 whatever the id is. Everything runs as DataFrame operations.
 """
 
@@ -28,7 +29,6 @@ from pyspark.sql import functions as F
 from orderlake.operators.joins import broadcast_if_small
 from orderlake.session import ensure_checkpoint_dir
 
-MIN_WORDS = 4
 LEADING_WORDS = 3
 MIN_DOCUMENTS = 10
 # A word is fixed when more than this share of a group's lines has it at the same place.
@@ -43,13 +43,13 @@ _VARIABLE = "(?<![^ ])[^ 0-9]*+[0-9][^ ]*"
 
 
 def _lines(docs: DataFrame) -> DataFrame:
-    """Lines with enough words: document, version (a hash of the text), place, leaf, line."""
+    """Lines that can belong to a template: document, version (a hash of the text), place, leaf, line."""
     lines = docs.select("doc_id", F.xxhash64("text").alias("version"), F.posexplode(F.split("text", "\n")).alias("place", "line"))
     leading = F.regexp_replace(F.substring_index("line", " ", LEADING_WORDS), _VARIABLE, "<*>")
     # The text before the n-th space is the whole line unless more than n words are there.
-    long = F.substring_index("line", " ", MIN_WORDS - 1) != F.col("line")
+    long = F.substring_index("line", " ", LEADING_WORDS) != F.col("line")
     spaces = F.octet_length("line") - F.octet_length(F.replace("line", F.lit(" "), F.lit("")))
-    return lines.filter(long).withColumn("leaf", F.xxhash64(spaces, leading))
+    return lines.filter(long | leading.rlike(r"\p{L}")).withColumn("leaf", F.xxhash64(spaces, leading))
 
 
 def copied_texts(docs: DataFrame) -> DataFrame:
