@@ -13,4 +13,7 @@ further columns); ``queries`` applies them to a source folder.
 - ``training_order``   writes token sequences in a keyed random order
 - ``secret_scan``      finds credentials, scanning each distinct text once
 - ``licenses``         recognises license notices
+- ``filter_audit``     counts what quality filters remove together and alone
+- ``whitening``        uncorrelated components of embeddings
+- ``toxicity``         scores documents by the toxic words in them
 """

@@ -5,16 +5,20 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from orderlake.llm import bpe, compression, decontamination, licenses, line_templates, near_duplicates, secret_scan, training_order
+from orderlake.llm import (bpe, compression, decontamination, filter_audit, licenses, line_templates, near_duplicates, secret_scan, toxicity,
+                           training_order, whitening)
 from orderlake.llm import repeated_bytes as suffixes
 from orderlake.llm import repeated_words as words
 from orderlake.llm.documents import read_documents
+from orderlake.session import checkpoint_dir, fresh_location
 
 VOCABULARY = "byte_bpe_50k.json"
 # The vocabulary's end of text, and the first id that it leaves free.
 END_OF_TEXT, PADDING = 50_256, 50_257
 TRAINING_SEED = 20_250_101
+TOXIC_SCORE = 0.3
 
 
 def compression_quality(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -68,3 +72,27 @@ def repeated_words(spark: SparkSession, source_dir: str) -> DataFrame:
 def repeated_bytes(spark: SparkSession, source_dir: str) -> DataFrame:
     """Every document's digest without strings of 50 bytes that start in an earlier document."""
     return suffixes.remove_repeated_bytes(read_documents(spark, source_dir)).drop("kept")
+
+
+def filter_interactions(spark: SparkSession, source_dir: str) -> DataFrame:
+    """What five quality filters remove together and alone, in every order, for each language."""
+    source = source_dir.rstrip("/")
+    counters = filter_audit.update_counters(spark, f"{source}/documents.parquet", fresh_location(checkpoint_dir(spark), "filter-audit"),
+                                            spark.read.parquet(f"{source}/labels.parquet"))
+    return filter_audit.interactions(counters)
+
+
+def whitened_embeddings(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The 32 whitened components of greatest variance, for every embedding."""
+    components = whitening.whitened_components(spark.read.parquet(f"{source_dir.rstrip('/')}/embeddings.parquet"))
+    return components.withColumn("deviation", F.col("deviation").cast("long"))
+
+
+def toxic_documents(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Toxicity of every document; a quarter of the labels, held out by a checksum of the id, stays unseen."""
+    docs = read_documents(spark, source_dir)
+    held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 4 == 2, F.lit(False))
+    labels = spark.read.parquet(f"{source_dir.rstrip('/')}/labels.parquet").select("doc_id", "toxic")
+    tagger = toxicity.fit(docs.filter(~held_out).join(labels, "doc_id"))
+    return toxicity.score(docs, tagger).select("doc_id", held_out.alias("held_out"), "score", (F.col("score") >= TOXIC_SCORE).cast("int").alias("predicted"),
+                                               "spans")
