@@ -12,7 +12,7 @@ driver. The roots cost about the fourth power of the dimensions there: well unde
 for 64, minutes for several hundred.
 
 Rows without a vector, and rows whose vector is empty or holds null, non-finite or
-unusably large entries (``MOST`` and above), are left out. So are vectors of another length
+unusably large entries, are left out. So are vectors of another length
 than most. Repeated rows and null ids stay. Directions without variance have no component;
 rows that are all equal have none at all.
 """
@@ -32,7 +32,8 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 SCALE = 64
-MOST = 2.0**50
+# Scaled entries of this size and above do not fit the integers.
+MOST = 2.0**62
 COMPONENTS = 32
 # Products travel as high * 2**LOW_BITS + low, as decimals of 38 digits.
 LOW_BITS = 40
