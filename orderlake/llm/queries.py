@@ -93,6 +93,6 @@ def toxic_documents(spark: SparkSession, source_dir: str) -> DataFrame:
     docs = read_documents(spark, source_dir)
     held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 4 == 2, F.lit(False))
     labels = spark.read.parquet(f"{source_dir.rstrip('/')}/labels.parquet").select("doc_id", "toxic")
-    tagger = toxicity.fit(docs.filter(~held_out).join(labels, "doc_id"))
+    tagger = toxicity.fit(docs, labels.filter(~held_out))
     return toxicity.score(docs, tagger).select("doc_id", held_out.alias("held_out"), "score", (F.col("score") >= TOXIC_SCORE).cast("int").alias("predicted"),
                                                "spans")

@@ -8,8 +8,8 @@ word's chance to be toxic, and a document's score follows from their sum, their
 and the text's length, weighted by a logistic regression on documents that the field has
 not seen.
 
-The model is fitted in one task on at most ``SAMPLE_ROWS`` labelled rows, those whose ids have the
-least hashes; all other work streams over whole texts. A null text counts as empty. Texts
+The model is fitted in one task on at most ``SAMPLE_ROWS`` labelled rows, those
+whose ids have the least hashes; all other work streams over whole texts. A null text counts as empty. Texts
 without words get a score too, that of a document without any toxic word. Rows without a
 label, a toxic value of null included, are never fitted. Without labelled rows of both kinds
 every score is the share of toxic rows, or 0 if there are none.
@@ -241,10 +241,13 @@ def tag(documents: list[list[str]], tagger: Tagger, scores: WordScores | None =
     return np.split(chances, np.cumsum(lengths)[:-1])
 
 
-def fit(labelled: DataFrame, doc_id: str = "doc_id", text: str = "text", toxic: str = "toxic", rows: int = SAMPLE_ROWS) -> Tagger:
-    """Fit on at most ``rows`` rows of ``labelled`` whose ``toxic`` is 0 or 1."""
-    sample = (labelled.filter(F.col(toxic).isin(0, 1)).select(F.xxhash64(doc_id).alias("place"), F.col(text).alias("text"), F.col(toxic).cast("int").alias("toxic"))
-              .orderBy("place", "text", "toxic").limit(rows))
+def fit(docs: DataFrame, labels: DataFrame, rows: int = SAMPLE_ROWS) -> Tagger:
+    """Fit on the documents of at most ``rows`` rows of ``labels`` (doc_id, toxic) whose ``toxic`` is 0 or 1."""
+    place = F.xxhash64("doc_id")
+    # Chosen by ids alone, so only the sample's texts travel.
+    chosen = labels.filter(F.col("toxic").isin(0, 1)).select("doc_id", F.col("toxic").cast("int").alias("toxic")).orderBy(place, "toxic").limit(rows)
+    sample = (docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").repartition(1)
+              .sortWithinPartitions(place, "text", "toxic").select("text", "toxic"))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         found: dict[str, bool] = {}  # copies count once
@@ -254,7 +257,7 @@ def fit(labelled: DataFrame, doc_id: str = "doc_id", text: str = "text", toxic:
         values = {**tagger.weights, "base": tagger.base, "coupling": tagger.coupling, **{str(i): v for i, v in enumerate(tagger.findings)}}
         yield pa.RecordBatch.from_arrays([pa.array(list(values)), pa.array(list(values.values()))], names=["name", "weight"])
 
-    weights = dict(sample.coalesce(1).mapInArrow(run, "name string, weight double").collect())
+    weights = dict(sample.mapInArrow(run, "name string, weight double").collect())
     if not weights:
         return Tagger()
     figures = tuple(weights.pop(str(i)) for i in range(4))
