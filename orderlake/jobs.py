@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from orderlake.functions import to_date
 from orderlake.operators import approx, audit, cleaning, customers, graph, models, quality, reports, sales, stock
 from orderlake.operators.joins import join_lookup
-from orderlake.plans import export, loading, nightly, upkeep
+from orderlake.plans import delivery, export, loading, nightly, upkeep
 from orderlake.session import warehouse_dir
 from orderlake.sources import stored, tables
 
@@ -360,6 +360,11 @@ def load_flat_feed(spark: SparkSession, source_dir: str, *, warehouse: str) -> D
     return loading.load_flat_feed(spark, tables.raw_orders(spark, source_dir), loading.Warehouse(warehouse))
 
 
+def load_csv_folder(spark: SparkSession, folder: str, *, warehouse: str) -> DataFrame:
+    """Load a delivery of CSV files into the stored tables; returns a report with one row per file."""
+    return delivery.load_csv_folder(spark, folder, loading.Warehouse(warehouse))
+
+
 def daily_revenue_for_date(spark: SparkSession, source_dir: str, *, run_date, warehouse: str) -> DataFrame:
     """The daily revenue row of ``run_date``, stored so that reruns replace only that date."""
     return nightly.store_daily_revenue(spark, _clean(spark, source_dir), loading.Warehouse(warehouse), run_date)

@@ -20,7 +20,7 @@ def export_extracted_stage(spark: SparkSession, products: DataFrame, inventory:
     csv.write_csv(products.select(*PRODUCTS.fieldNames()), f"{base}/products")
     csv.write_csv(inventory.select(*INVENTORY.fieldNames()), f"{base}/inventory")
     csv.write_csv(stacked_order_lines(orders), f"{base}/orders")
-    return csv.read_csv(spark, f"{base}/orders", ORDER_LINE)
+    return csv.read_csv(spark, f"{base}/orders", ORDER_LINE, line_breaks=True)
 
 
 def publish_tables(tables: dict[str, DataFrame], url: str, mode: str = "overwrite",
