@@ -13,9 +13,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderlake.functions import to_date
-from orderlake.operators import approx, audit, cleaning, customers, graph, models, quality, reports, sales, stock
+from orderlake.operators import approx, audit, cleaning, customers, graph, models, quality, recommend, reports, sales, stock
 from orderlake.operators.joins import join_lookup
-from orderlake.plans import delivery, export, loading, nightly, upkeep
+from orderlake.plans import activity, delivery, export, loading, nightly, upkeep
 from orderlake.session import warehouse_dir
 from orderlake.sources import stored, tables
 
@@ -365,6 +365,12 @@ def load_csv_folder(spark: SparkSession, folder: str, *, warehouse: str) -> Data
     return delivery.load_csv_folder(spark, folder, loading.Warehouse(warehouse))
 
 
+def active_customers_any_period(spark: SparkSession, source_dir: str, *, warehouse: str) -> DataFrame:
+    """Store who bought on each date, and count distinct customers per calendar period and over trailing weeks from that."""
+    activity.store_daily_customers(_clean(spark, source_dir), loading.Warehouse(warehouse))
+    return activity.active_customers(spark, loading.Warehouse(warehouse))
+
+
 def daily_revenue_for_date(spark: SparkSession, source_dir: str, *, run_date, warehouse: str) -> DataFrame:
     """The daily revenue row of ``run_date``, stored so that reruns replace only that date."""
     return nightly.store_daily_revenue(spark, _clean(spark, source_dir), loading.Warehouse(warehouse), run_date)
@@ -479,6 +485,11 @@ def churn_prediction(spark: SparkSession, source_dir: str, horizon: int = models
     return models.churn_prediction(_clean(spark, source_dir), horizon).scored
 
 
+def product_recommendations(spark: SparkSession, source_dir: str, n: int = recommend.RECOMMENDED) -> DataFrame:
+    """``n`` products for every customer that they have not bought yet, best first."""
+    return recommend.product_recommendations(_clean(spark, source_dir), tables.products(spark, source_dir), n)
+
+
 def load_run_outcomes(spark: SparkSession, source_dir: str) -> DataFrame:
     """What each requested daily load would do (loaded, skipped, cleared or failed), without loading."""
     return loading.plan_load_runs(tables.load_runs(spark, source_dir), tables.daily_orders(spark, source_dir))
