@@ -15,6 +15,8 @@ from orderlake.llm.documents import read_documents
 from orderlake.session import checkpoint_dir, fresh_location
 
 VOCABULARY = "byte_bpe_50k.json"
+# The same vocabulary as ranks.
+RANKS = "byte_bpe_50k.tiktoken"
 # The vocabulary's end of text, and the first id that it leaves free.
 END_OF_TEXT, PADDING = 50_256, 50_257
 TRAINING_SEED = 20_250_101
@@ -39,8 +41,8 @@ def recurring_line_templates(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def training_order_shards(spark: SparkSession, source_dir: str) -> DataFrame:
     """All documents as sequences of the vocabulary's token ids in training order, in shards of fixed stride."""
-    encoded = bpe.encode_documents(read_documents(spark, source_dir), os.path.join(os.environ["TOKENIZER_DIR"], VOCABULARY))
-    return training_order.training_shards(encoded, TRAINING_SEED, "tokens", END_OF_TEXT, PADDING)
+    return training_order.training_shards(read_documents(spark, source_dir), TRAINING_SEED, end=END_OF_TEXT, pad=PADDING,
+                                          ranks=os.path.join(os.environ["TOKENIZER_DIR"], RANKS))
 
 
 def near_duplicate_documents(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -10,18 +10,21 @@ Sequences are stored by slot in shards of equal size, each sequence on a fixed n
 bytes. Slot s is in shard s // SHARD_SEQUENCES, at byte (s % SHARD_SEQUENCES) * stride.
 ``sequences_from`` reads stored shards on from any slot.
 
-Tokens are the bytes of the text, or ids that a tokenizer has put in a column. A null
+Tokens are ids of a byte-pair vocabulary, the bytes of the text, or ids that a tokenizer has
+put in a column. Texts are encoded and cut in one go, so ids never travel as lists. A null
 text or a null list of ids counts as empty; each document ends with an end token, so an empty one still
 has a sequence. Null and repeated ids are kept; they only label sequences.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+import base64
+from collections.abc import Callable, Iterator
 from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
+import tiktoken
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -36,8 +39,12 @@ ROUNDS = 6
 # Without a column of ids, tokens are the text's UTF-8 bytes, then these two ids.
 END, PAD = 256, 257
 TOKEN = np.dtype("<u2")
-# Ids of a tokenizer, whose vocabulary may pass 65,536.
+# For vocabularies that pass 65,536.
 WIDE_TOKEN = np.dtype("<u4")
+# How vocabularies in rank files split text: endings, words, numbers and marks, each with the blank before it, then other blanks.
+SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+# Rows of sequences that are handled at once.
+ROWS = 256
 
 
 def slots(numbers: np.ndarray, total: int, seed: int) -> np.ndarray:
@@ -61,19 +68,33 @@ def text_tokens(text: str | None) -> np.ndarray:
     return np.append(np.frombuffer((text or "").encode(), np.uint8).astype(TOKEN), TOKEN.type(END))
 
 
-def _sequences(docs: DataFrame, tokens_column: str | None, end: int, pad: int) -> DataFrame:
+def rank_encoder(file: bytes) -> Callable[[str], np.ndarray]:
+    """Encodes text by a file of base64 tokens and their ranks; names of special tokens are ordinary text."""
+    ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, file.splitlines())}
+    encoding = tiktoken.Encoding("ranks", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={})
+    return lambda text: encoding.encode_to_numpy(text, disallowed_special=())
+
+
+def _sequences(docs: DataFrame, tokens_column: str | None, end: int, pad: int, width: np.dtype, ranks: str | None) -> DataFrame:
     """Token sequences, numbered within the task that cut them: part, number, doc_id, tokens."""
     out = StructType.fromDDL(f"part int, number long, doc_id {docs.schema['doc_id'].dataType.simpleString()}, tokens binary")
     schema = to_arrow_schema(out)
+    if ranks is not None:
+        with open(ranks, "rb") as file:  # a few MB, for every task
+            ranks = docs.sparkSession.sparkContext.broadcast(file.read())
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         part, number = TaskContext.get().partitionId(), 0
+        encode = rank_encoder(ranks.value) if ranks is not None else None
         for batch in batches:
-            for start in range(0, batch.num_rows, 256):
-                rows = batch.slice(start, 256)
+            for start in range(0, batch.num_rows, ROWS):
+                rows = batch.slice(start, ROWS)
                 ids, tokens = [], []
                 for doc_id, value in zip(rows.column(0).to_pylist(), rows.column(1).to_pylist(), strict=True):
-                    own = text_tokens(value) if tokens_column is None else np.array([*(value or ()), end], WIDE_TOKEN)
+                    if encode is not None:
+                        own = np.append(encode(value or ""), end).astype(width)
+                    else:
+                        own = text_tokens(value) if tokens_column is None else np.array([*(value or ()), end], width)
                     own = np.pad(own, (0, -len(own) % SEQUENCE_TOKENS), constant_values=pad)
                     tokens += [own[i:i + SEQUENCE_TOKENS].tobytes() for i in range(0, len(own), SEQUENCE_TOKENS)]
                     ids += [doc_id] * (len(tokens) - len(ids))
@@ -85,26 +106,29 @@ def _sequences(docs: DataFrame, tokens_column: str | None, end: int, pad: int) -
     return docs.select("doc_id", tokens_column or "text").mapInArrow(cut, out)
 
 
-def training_shards(docs: DataFrame, seed: int, tokens_column: str | None = None, end: int = END, pad: int = PAD) -> DataFrame:
+def training_shards(docs: DataFrame, seed: int, tokens_column: str | None = None, end: int = END, pad: int = PAD,
+                    ranks: str | None = None) -> DataFrame:
     """The shards: shard, first_slot, n_sequences, stride, doc_ids (by slot), tokens (n_sequences * stride bytes).
 
-    ``tokens_column`` holds arrays of token ids, as ``bpe.encode_documents`` returns; ``end``
-    and ``pad`` are then the vocabulary's ids for the end of a document and for padding.
-    Ids take four bytes each, bytes of text two.
+    ``ranks`` is the rank file of a vocabulary that encodes the texts. Otherwise ``tokens_column``
+    may hold arrays of token ids, as ``bpe.encode_documents`` returns. In both cases ``end`` and ``pad``
+    are ids beyond the vocabulary's text tokens, for the end of a document and for padding. Ids
+    of a column take four bytes each, all others two if ``end`` and ``pad`` fit.
 
     Sequences are first stored with their numbers, in the shared checkpoint folder, so a
     task that has to run again cannot number them differently.
     """
     spark = docs.sparkSession
     stored = fresh_location(checkpoint_dir(spark), "sequences")
-    _sequences(docs, tokens_column, end, pad).write.option("compression", "zstd").parquet(stored)
+    width = WIDE_TOKEN if tokens_column is not None or max(end, pad) >= 1 << 16 else TOKEN
+    _sequences(docs, tokens_column, end, pad, width, ranks).write.option("compression", "zstd").parquet(stored)
     sequences = spark.read.parquet(stored)
     # One row for each task that cut sequences.
     sizes = dict(sequences.groupBy("part").count().collect())
     parts = sorted(sizes)
     total = sum(sizes.values())
     before = dict(zip(parts, accumulate((sizes[part] for part in parts), initial=0)))
-    stride = SEQUENCE_TOKENS * (TOKEN if tokens_column is None else WIDE_TOKEN).itemsize
+    stride = SEQUENCE_TOKENS * width.itemsize
 
     @F.pandas_udf("long")
     def slot(part, number):
@@ -122,8 +146,8 @@ def training_shards(docs: DataFrame, seed: int, tokens_column: str | None = None
             return pa.RecordBatch.from_arrays([pa.array([v], f.type) for v, f in zip(
                 (shard, first, len(ids), stride, ids, b"".join(tokens)), schema, strict=True)], schema=schema)
 
-        for batch in batches:
-            for at, doc_id, data in zip(*(batch.column(i).to_pylist() for i in range(3)), strict=True):
+        for part in (batch.slice(start, ROWS) for batch in batches for start in range(0, batch.num_rows, ROWS)):
+            for at, doc_id, data in zip(*(part.column(i).to_pylist() for i in range(3)), strict=True):
                 if at // SHARD_SEQUENCES != shard:
                     if ids:
                         yield packed()
