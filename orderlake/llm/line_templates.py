@@ -8,10 +8,10 @@ template, and lines with most of these words belong to it. The other lines part
 frequent word that is not fixed, and each part is searched for its own template, until no
 part has lines of enough documents. The lines of a template in enough documents are dropped.
 
-Copies and near copies count as one document, so that their lines are kept. A text of which
-more than half stands in lines of other texts is taken for a copy; with n texts sharing such
-lines, each counts as 1 / n document. A text with some shared lines, such as a footer,
-counts in full.
+Copies and near copies count as one document, so that their lines are kept. A text is taken
+for a copy if nearly all of it stands in lines of other texts, most of it word for word and the rest in lines that begin
+or end alike, as after an edit; with n texts sharing such lines, each counts as 1 / n document.
+A text with a body of its own counts in full, even if headers and footers make up most of it.
 
 Words are separated by single spaces. Short lines can be templates too, except those without
 a word of letters: blank lines, numbers in a table and closing brackets carry no wording that
@@ -35,8 +35,10 @@ MIN_DOCUMENTS = 10
 FIXED_SHARE = 0.5
 # A line fits its group's template when this share of its words is fixed.
 FIT_SHARE = 0.8
-# A text is a copy when more than this share of it stands in lines of other texts.
-COPIED_SHARE = 0.5
+# A text is a copy when more than the first share of it stands in lines of other texts, and more
+# than the second in lines of which other texts have at least the first or last ``EDGE_WORDS``.
+COPIED_SHARE, ALIKE_SHARE = 0.5, 0.85
+EDGE_WORDS = 5
 
 # A word with a digit. Looked for at word starts only, and without stepping back.
 _VARIABLE = "(?<![^ ])[^ 0-9]*+[0-9][^ ]*"
@@ -55,13 +57,24 @@ def _lines(docs: DataFrame) -> DataFrame:
 def copied_texts(docs: DataFrame) -> DataFrame:
     """(version, weight) of texts that are copies: the share of a document that each stands for."""
     parts = F.array_distinct(F.split("text", "\n"))
-    lines = (docs.select(F.xxhash64("text").alias("version"), parts.alias("parts"))
-             .select("version", F.octet_length(F.array_join("parts", "")).alias("size"), F.explode("parts").alias("line"))
-             .filter("line != ''").select("version", "size", F.xxhash64("line").alias("line"), F.octet_length("line").alias("length")))
-    shared = lines.select("version", "line").distinct().groupBy("line").agg(F.count("*").alias("texts")).filter("texts > 1")
-    return (lines.join(broadcast_if_small(shared.checkpoint()), "line").distinct().groupBy("version", "size")
-            .agg(F.sum("length").alias("copied"), F.percentile("texts", 0.5, F.col("length")).alias("texts"))
-            .filter(F.col("copied") > COPIED_SHARE * F.col("size")).select("version", (1 / F.col("texts")).alias("weight")))
+    texts = docs.select(F.xxhash64("text").alias("version"), parts.alias("parts"))
+    text_lines = (texts.select("version", F.octet_length(F.array_join("parts", "")).alias("size"), F.explode("parts").alias("text_line"))
+                  .filter("text_line != ''").withColumn("line", F.xxhash64("text_line")))
+    lines = text_lines.select("version", "size", "line", F.octet_length("text_line").alias("length"))
+    shared = broadcast_if_small(lines.select("version", "line").distinct().groupBy("line").agg(F.count("*").alias("texts")).filter("texts > 1").checkpoint())
+    copied = (lines.join(shared, "line").distinct().groupBy("version", "size")
+              .agg(F.sum("length").alias("copied"), F.percentile("texts", 0.5, F.col("length")).alias("texts"))
+              .filter(F.col("copied") > COPIED_SHARE * F.col("size")).checkpoint())
+    # What is left of these texts is their own body, or a line of the others with a few words changed.
+    open_texts = copied.filter(F.col("copied") <= ALIKE_SHARE * F.col("size")).select("version")
+    edges = F.array(*(F.xxhash64(F.lit(n), F.substring_index("text_line", " ", n)) for n in (EDGE_WORDS, -EDGE_WORDS)))
+    own = (text_lines.join(broadcast_if_small(open_texts), "version").join(shared, "line", "left_anti")
+           .select("version", "line", F.octet_length("text_line").alias("length"), F.explode(edges).alias("edge")).distinct().checkpoint())
+    common = own.select("version", "edge").distinct().groupBy("edge").count().filter("count > 1").select("edge")
+    alike = (own.join(broadcast_if_small(common.checkpoint()), "edge").select("version", "line", "length").distinct()
+             .groupBy("version").agg(F.sum("length").alias("alike")))
+    return (copied.join(alike, "version", "left").filter(F.col("copied") + F.coalesce("alike", F.lit(0)) > ALIKE_SHARE * F.col("size"))
+            .select("version", (1 / F.col("texts")).alias("weight")))
 
 
 def _documents(texts: DataFrame, copied: DataFrame, *by: str) -> DataFrame:
@@ -117,21 +130,21 @@ def recurring_lines(docs: DataFrame) -> DataFrame:
 
 def drop_recurring_lines(docs: DataFrame) -> DataFrame:
     """``docs`` with recurring lines taken out of ``text``; all rows and columns stay."""
-    return _without_lines(docs).select(docs.columns)
+    return _without_lines(docs).select(*(F.col("left" if name == "text" else f"row.`{name}`").alias(name) for name in docs.columns))
 
 
 def line_report(docs: DataFrame) -> DataFrame:
     """Per document: doc_id, n_lines, n_dropped, and the text that is left."""
-    n_lines = F.coalesce(F.size(F.split("before", "\n")), F.lit(0))
-    return (_without_lines(docs.select("doc_id", "text", F.col("text").alias("before")))
-            .select("doc_id", F.when(F.col("before").isNull(), 0).otherwise(n_lines).cast("long").alias("n_lines"),
-                    F.greatest(F.size("_places"), F.lit(0)).cast("long").alias("n_dropped"), "text"))
+    n_lines = F.when(F.col("row.text").isNull(), 0).otherwise(F.size(F.split("row.text", "\n")))
+    return _without_lines(docs.select("doc_id", "text")).select(
+        "row.doc_id", n_lines.cast("long").alias("n_lines"), F.greatest(F.size("places"), F.lit(0)).cast("long").alias("n_dropped"), F.col("left").alias("text"))
 
 
 def _without_lines(docs: DataFrame) -> DataFrame:
-    """``docs`` with ``text`` shortened, and the dropped lines' places in ``_places``."""
-    dropped = (recurring_lines(docs).groupBy("doc_id", "version").agg(F.collect_set("place").alias("_places"))
-               .select(F.col("doc_id").alias("_doc"), F.col("version").alias("_version"), "_places"))
-    joined = docs.join(dropped, docs["doc_id"].eqNullSafe(F.col("_doc")) & (F.xxhash64(docs["text"]) == F.col("_version")), "left")
-    left = F.array_join(F.filter(F.split("text", "\n"), lambda line, at: ~F.array_contains("_places", at)), "\n")
-    return joined.withColumn("text", F.when(F.col("_places").isNull(), F.col("text")).otherwise(left))
+    """(row, places, left): each row of ``docs``, the places of its dropped lines, and the text without them."""
+    dropped = recurring_lines(docs).groupBy("doc_id", "version").agg(F.collect_set("place").alias("places"))
+    # The row travels as one column, so its names cannot clash with others.
+    rows = docs.select(F.struct("*").alias("row"))
+    joined = rows.join(dropped, F.col("row.doc_id").eqNullSafe(F.col("doc_id")) & (F.xxhash64("row.text") == F.col("version")), "left")
+    left = F.array_join(F.filter(F.split("row.text", "\n"), lambda line, at: ~F.array_contains("places", at)), "\n")
+    return joined.select("row", "places", F.when(F.col("places").isNull(), F.col("row.text")).otherwise(left).alias("left"))

@@ -198,5 +198,5 @@ def _compare_clusters(docs: DataFrame, clusters: DataFrame, words: int, percent:
 
 def keep_one_of_each_group(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
     """The rows of ``docs``, with all their columns, that are the first of their group."""
-    dropped = near_duplicate_groups(docs, words, percent).filter("not kept").select(F.col("doc_id").alias("_dropped"))
-    return docs.join(dropped.distinct(), docs["doc_id"] == F.col("_dropped"), "left_anti")
+    dropped = near_duplicate_groups(docs, words, percent).filter("not kept").select("doc_id").distinct()
+    return docs.join(dropped, "doc_id", "left_anti").select(docs.columns)
