@@ -130,21 +130,24 @@ def recurring_lines(docs: DataFrame) -> DataFrame:
 
 def drop_recurring_lines(docs: DataFrame) -> DataFrame:
     """``docs`` with recurring lines taken out of ``text``; all rows and columns stay."""
-    return _without_lines(docs).select(*(F.col("left" if name == "text" else f"row.`{name}`").alias(name) for name in docs.columns))
+    # Other columns travel as one, so that their names cannot clash.
+    others = [name for name in docs.columns if name not in ("doc_id", "text")]
+    packed = docs.select("doc_id", "text", F.struct(*others or [F.lit(None)]).alias("others"))
+    return _without_lines(packed).select(*(name if name not in others else F.col(f"others.`{name}`").alias(name) for name in docs.columns))
 
 
 def line_report(docs: DataFrame) -> DataFrame:
     """Per document: doc_id, n_lines, n_dropped, and the text that is left."""
-    n_lines = F.when(F.col("row.text").isNull(), 0).otherwise(F.size(F.split("row.text", "\n")))
-    return _without_lines(docs.select("doc_id", "text")).select(
-        "row.doc_id", n_lines.cast("long").alias("n_lines"), F.greatest(F.size("places"), F.lit(0)).cast("long").alias("n_dropped"), F.col("left").alias("text"))
+    n_lines = F.coalesce(F.size(F.split("before", "\n")), F.lit(0))
+    return (_without_lines(docs.select("doc_id", "text", F.col("text").alias("before")))
+            .select("doc_id", F.when(F.col("before").isNull(), 0).otherwise(n_lines).cast("long").alias("n_lines"),
+                    F.greatest(F.size("places"), F.lit(0)).cast("long").alias("n_dropped"), "text"))
 
 
 def _without_lines(docs: DataFrame) -> DataFrame:
-    """(row, places, left): each row of ``docs``, the places of its dropped lines, and the text without them."""
-    dropped = recurring_lines(docs).groupBy("doc_id", "version").agg(F.collect_set("place").alias("places"))
-    # The row travels as one column, so its names cannot clash with others.
-    rows = docs.select(F.struct("*").alias("row"))
-    joined = rows.join(dropped, F.col("row.doc_id").eqNullSafe(F.col("doc_id")) & (F.xxhash64("row.text") == F.col("version")), "left")
-    left = F.array_join(F.filter(F.split("row.text", "\n"), lambda line, at: ~F.array_contains("places", at)), "\n")
-    return joined.select("row", "places", F.when(F.col("places").isNull(), F.col("row.text")).otherwise(left).alias("left"))
+    """``docs`` with ``text`` shortened, and the dropped lines' places in ``places``."""
+    dropped = (recurring_lines(docs).groupBy("doc_id", "version").agg(F.collect_set("place").alias("places"))
+               .select(F.col("doc_id").alias("dropped_from"), "version", "places"))
+    joined = docs.join(dropped, docs["doc_id"].eqNullSafe(F.col("dropped_from")) & (F.xxhash64(docs["text"]) == F.col("version")), "left")
+    left = F.array_join(F.filter(F.split("text", "\n"), lambda line, at: ~F.array_contains("places", at)), "\n")
+    return joined.withColumn("text", F.when(F.col("places").isNull(), F.col("text")).otherwise(left))
