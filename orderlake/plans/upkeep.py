@@ -48,16 +48,17 @@ def rebuild_reports(spark: SparkSession, warehouse: Warehouse) -> DataFrame:
     products, inventory = stored.read_table(spark, warehouse.products), stored.read_table(spark, warehouse.inventory)
     # The daily report keeps a folder for each date, which nightly runs replace singly.
     revenue = warehouse.report("daily_revenue_report")
-    (reports.daily_revenue(clean).repartition("order_date").write.mode("overwrite")
+    daily = reports.daily_revenue(clean)
+    (daily.repartition("order_date").write.mode("overwrite")
      .option("partitionOverwriteMode", "static").partitionBy("order_date").parquet(revenue))
-    totals = [("daily_revenue", revenue, "total_daily_revenue")]
+    totals = [("daily_revenue", revenue, daily.schema, "total_daily_revenue")]
     for name, report, column in (
             ("product_performance", reports.product_performance(clean, products), "net_revenue"),
             ("inventory_alerts", reports.inventory_alerts(products, inventory), "stock_on_hand"),
             ("returns_analysis", reports.returns_analysis(clean, products), "total_returns"),
             ("cohort_retention", reports.cohort_retention(clean), "retained_in_month")):
         stored.replace_table(report, warehouse.report(name))
-        totals.append((name, warehouse.report(name), column))
+        totals.append((name, warehouse.report(name), report.schema, column))
     return reduce(DataFrame.unionByName, [
-        stored.read_table(spark, path).agg(F.count("*").alias("row_count"), F.coalesce(F.sum(column), F.lit(0)).cast(TOTAL).alias("control_total"))
-        .select(F.lit(name).alias("report"), "row_count", "control_total") for name, path, column in totals])
+        stored.read_table(spark, path, schema).agg(F.count("*").alias("row_count"), F.coalesce(F.sum(column), F.lit(0)).cast(TOTAL).alias("control_total"))
+        .select(F.lit(name).alias("report"), "row_count", "control_total") for name, path, schema, column in totals])
