@@ -75,6 +75,13 @@ def _anchor_hashes(data: np.ndarray) -> np.ndarray:
     return (out ^ (out >> np.uint64(32))) * np.uint64(0xBF58476D1CE4E5B9)
 
 
+def _spread(least: np.ndarray) -> np.ndarray:
+    """Other hashes for least ones, which are all low, so that ranges of them get equal shares."""
+    mixed = least * np.uint64(0x9E3779B97F4A7C15)
+    mixed = (mixed ^ (mixed >> np.uint64(32))) * np.uint64(0x94D049BB133111EB)
+    return mixed ^ (mixed >> np.uint64(31))
+
+
 def units(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
     """Runs of strings with one anchor: document, first string's start, number of strings, anchor's hash."""
     found: list[tuple] = []
@@ -84,7 +91,7 @@ def units(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.nd
             hashes = _anchor_hashes(data)
             least, place = _least(hashes, np.arange(len(hashes), dtype=np.int32), WINDOW)
             first = np.flatnonzero(np.append(True, place[1:] != place[:-1]))
-            found.append((np.full(len(first), i), first + begin, np.diff(first, append=len(place)), least[first]))
+            found.append((np.full(len(first), i), first + begin, np.diff(first, append=len(place)), _spread(least[first])))
     if not found:
         return (np.zeros(0, np.int64),) * 3 + (np.zeros(0, np.uint64),)
     return tuple(map(np.concatenate, zip(*found, strict=True)))
@@ -153,12 +160,12 @@ def blind_trie(suffixes: list[bytes], depth: int) -> list[list[int]]:
 def deep_shallow(data: bytes, starts: np.ndarray) -> Iterator[np.ndarray]:
     """Sort the strings of ``SPAN`` bytes at ``starts``; yields each group of equal ones with over one member."""
     text = np.frombuffer(data, np.uint8)
-    words = np.zeros(len(text) - 7, np.uint64)
-    for i in range(8):
-        words = words << np.uint64(8) | text[i:len(text) - 7 + i]
     group, members = np.zeros(len(starts), np.int64), np.arange(len(starts))
     for depth in range(0, SHALLOW, 8):
-        word = words[starts[members] + depth]
+        # Only the words looked at are built: one for every byte would take eight times the text.
+        at, word = starts[members] + depth, np.zeros(len(members), np.uint64)
+        for i in range(8):
+            word = word << np.uint64(8) | text[at + i]
         order = np.lexsort((word, group))
         members, group, word = members[order], group[order], word[order]
         new = np.append(True, (group[1:] != group[:-1]) | (word[1:] != word[:-1]))[:len(members)]
