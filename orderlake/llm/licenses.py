@@ -1,13 +1,13 @@
 """Recognise license notices by conditional compression.
 
 A notice compresses far better when the compressor already knows its wording. Around each
-legal cue word, every known notice is laid over the text so that their cue words meet, and
-the words are compared. So a notice is found wherever it stands, also amid other text or
-broken into lines. A few changed words (a name, a year, a spelling) are accepted, but not
-where they tell licenses apart: names, variants and versions have to be the same. The piece
-of text that the notice covers is then compressed alone and with the license's notices as a
-raw zstandard dictionary, and has to get much smaller. Of several notices, the one with the
-most words in common wins.
+legal cue word, every known notice is laid over the text so that their cue words meet. So a
+notice is found wherever it stands, also amid other text or broken into lines. The piece of
+text that it covers is compressed alone and with the license's notices as a raw zstandard
+dictionary, and has to get much smaller. Candidates are ranked by the bytes that knowing the
+license saves. The first one that the wording confirms wins: a few changed words (a name, a
+year, a spelling) are accepted, but not where they tell licenses apart, as names, variants
+and versions do.
 
 Every document returns one row. Null and empty texts have no notice.
 """
@@ -119,22 +119,26 @@ def recognise(texts: Iterable[str | None]) -> Iterator[tuple]:
                 continue
             spans = list(_WORD.finditer(text, max(done, cue.start() - REACH), cue.end() + REACH))
             words = [w[0].lower() for w in spans]
-            at, present, confirmed = bisect_right([w.start() for w in spans], cue.start()) - 1, set(words), []
+            at, present, ranked = bisect_right([w.start() for w in spans], cue.start()) - 1, set(words), []
             for name, notice, places in known:
                 accepted = MAX_CHANGED * len(notice)
                 if sum(word not in present for word in notice) > accepted:
                     continue
                 for place in places:
                     changes, first, last = covered_words(notice, words, at - place)
-                    if changes <= accepted and telling_words(words[first:last + 1]) == telling_words(notice):
-                        start, end = spans[first].start(), _CLOSING.match(text, spans[last].end()).end()
-                        raw = text[start:end].encode()
-                        reduction = 1 - len(knowing[name].compress(raw)) / len(plain.compress(raw))
-                        if reduction >= MIN_REDUCTION:
-                            confirmed.append((len(notice) - changes, -changes, reduction, name, start, end))
-            if confirmed:
-                _, changes, reduction, name, start, done = max(confirmed)
-                found.append({"license": name, "start": start, "end": done, "reduction": reduction, "changed_words": -changes})
+                    if changes > accepted:
+                        continue
+                    start, end = spans[first].start(), _CLOSING.match(text, spans[last].end()).end()
+                    raw = text[start:end].encode()
+                    alone = len(plain.compress(raw))
+                    saved = alone - len(knowing[name].compress(raw))
+                    if saved >= MIN_REDUCTION * alone:
+                        ranked.append((saved, -changes, saved / alone, name, start, end, words[first:last + 1], notice))
+            for _, changes, reduction, name, start, end, covered, notice in sorted(ranked, reverse=True):
+                if telling_words(covered) == telling_words(notice):
+                    found.append({"license": name, "start": start, "end": end, "reduction": reduction, "changed_words": -changes})
+                    done = end
+                    break
         yield (found,)
 
 
