@@ -5,7 +5,7 @@ from __future__ import annotations
 import datetime as dt
 import random
 
-from orderlake.plans.activity import active_customers, count_customers, store_daily_customers
+from orderlake.plans.activity import active_customers, count_customers, daily_customers, store_daily_customers
 from orderlake.plans.loading import Warehouse
 
 ROWS = "customer_id long, order_date date, is_returned boolean"
@@ -47,3 +47,13 @@ def test_periods_match_a_count_of_the_purchases(spark, tmp_path):
 def test_no_purchases(spark, tmp_path):
     store_daily_customers(spark.createDataFrame([], ROWS), Warehouse(str(tmp_path)))
     assert active_customers(spark, Warehouse(str(tmp_path))).collect() == []
+
+
+def test_bitmaps_are_neither_begun_in_every_task_nor_copied_for_each_period(spark, tmp_path):
+    rows = [(who, dt.date(2024, 1, 1) + dt.timedelta(who % 50), False) for who in range(200)]
+    lines = spark.createDataFrame(rows, ROWS)
+    plan = daily_customers(lines)._jdf.queryExecution().executedPlan().toString()
+    assert plan.index("bitmap_construct_agg") < plan.rindex("bitmap_construct_agg") < plan.index("Exchange"), "bitmaps are shuffled"
+    store_daily_customers(lines, Warehouse(str(tmp_path)))
+    plan = active_customers(spark, Warehouse(str(tmp_path)))._jdf.queryExecution().executedPlan().toString()
+    assert "Generate" not in plan
