@@ -10,7 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from fixtures import order, write_source
-from orderlake import jobs
+from orderlake import jobs, session
 from orderlake.operators import graph
 from support import data_dir
 
@@ -113,6 +113,15 @@ def test_split_baskets_count_pairs_once(spark, small):
     assert (10, 19, 1) in split and (4, 5, 2) in split and len(split) == 3 + 45
 
 
+def test_shuffles_get_more_tasks_for_more_rows(spark, small, monkeypatch):
+    monkeypatch.setattr(session, "ROWS_PER_TASK", 1)
+    items = graph.basket_items(jobs.clean_orders(spark, small))
+    assert items.rdd.getNumPartitions() == items.count() == 19
+    pairs = graph.pair_counts(items)
+    assert pairs.rdd.getNumPartitions() == 49  # one pair is in two orders
+    assert pairs.count() == 48
+
+
 def test_pairs_need_two_orders(spark, small):
     pairs = {(r.product_a, r.product_b): (r.orders_together, r.orders_a, r.orders_b)
              for r in jobs.co_purchased_product_pairs(spark, small).collect()}
