@@ -8,9 +8,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderlake.operators import reports
+from orderlake.operators.joins import broadcast_if_small
 from orderlake.plans.loading import Warehouse
 from orderlake.schemas import CLEAN_COLUMNS, TOTAL
-from orderlake.session import ensure_checkpoint_dir
+from orderlake.session import checkpoint_dir, ensure_checkpoint_dir, fresh_location
 from orderlake.sources import stored
 
 # Customers without an order for more days than this are forgotten.
@@ -32,13 +33,15 @@ def anonymize_lapsed_customers(spark: SparkSession, warehouse: Warehouse, after_
                   .filter(F.col("last") < F.date_sub(F.lit(latest), after_days))
                   .select("customer_id", F.lit(True).alias("lapsed")).checkpoint())
         folders = (table.join(lapsed, "customer_id", "left_semi")
-                   .select(F.col("order_date").alias("day"), F.col("file_date").alias("file")).distinct())
-        touched = table.join(folders, F.col("order_date").eqNullSafe(F.col("day")) & F.col("file_date").eqNullSafe(F.col("file")), "left_semi")
+                   .select(F.col("order_date").alias("day"), F.col("file_date").alias("file")).distinct().checkpoint())
+        touched = table.join(broadcast_if_small(folders), F.col("order_date").eqNullSafe(F.col("day")) & F.col("file_date").eqNullSafe(F.col("file")), "left_semi")
         rows = (touched.join(lapsed, "customer_id", "left")
                 .withColumn("customer_id", F.when(F.col("lapsed").isNull(), F.col("customer_id")))
                 .select(*CLEAN_COLUMNS, "file_date"))
         # Stored apart first: the folders that are read here are the ones to replace.
-        stored.merge_by_file(rows.checkpoint(), warehouse.clean_orders)
+        stage = fresh_location(checkpoint_dir(spark), "anonymized")
+        stored.replace_partitioned(rows, stage)
+        stored.merge_clean_table(spark, stage, warehouse.clean_orders)
     return stored.read_clean_table(spark, warehouse.clean_orders)
 
 

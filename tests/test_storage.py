@@ -11,7 +11,7 @@ import pytest
 from fixtures import order, write_source
 from orderlake import jobs
 from orderlake.operators import graph, joins, models
-from orderlake.sources import csv
+from orderlake.sources import csv, stored
 
 ORDERS = [
     order(1, "20250301", 1001, 1, "10.00", 7, "completed", "20250301"),
@@ -91,3 +91,19 @@ def test_forecast_covers_products_without_recent_sales(spark):
     found = models.demand_forecast(sales, dt.date(2025, 6, 2), days=3).collect()
     assert {r.product_id: r.recent_daily_mean for r in found if r.product_id == 2} == {2: 0.0}
     assert len(found) == 6 and all(r.forecast_units == 0 for r in found if r.product_id == 2)
+
+
+def test_folders_of_one_clean_table_replace_those_of_another(spark, tmp_path):
+    def table(name, *rows):
+        made = spark.createDataFrame([(order, None, 1, None, None, 1, None, day, False, "completed", file) for order, day, file in rows], (
+            "order_id long, customer_id long, product_id long, name string, category string, quantity long, "
+            "order_total decimal(38,2), order_date date, is_returned boolean, order_status string, file_date string"))
+        stored.replace_partitioned(made, str(tmp_path / name))
+        return str(tmp_path / name)
+
+    day = dt.date(2025, 3, 1)
+    target = table("target", (1, day, "20250301"), (2, day, "20250302"), (3, None, "20250301"))
+    source = table("source", (4, day, "20250301"), (5, day, "20250301"), (6, None, "20250301"))
+    for _ in range(2):
+        stored.merge_clean_table(spark, source, target)
+        assert sorted(r.order_id for r in stored.read_clean_table(spark, target).collect()) == [2, 4, 5, 6]
