@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 
 from orderlake.functions import day_diff, is_malformed_order_date, percent, sum_net
 from orderlake.operators import cleaning, quality, reports
-from orderlake.operators.joins import broadcast_if_small
+from orderlake.operators.joins import broadcast_if_small, join_lookup
 from orderlake.schemas import DAILY_ORDERS, ORDER_LINE_COLUMNS, TOTAL
 from orderlake.session import ensure_checkpoint_dir
 from orderlake.sources import stored
@@ -251,15 +251,15 @@ def stream_dedupe_lines(spark: SparkSession, landing_dir: str, root: str, days_p
                         continuous_seconds: int | None = None):
     """Emit each order line once, at its first arrival; later copies are dropped.
 
-    The first copy within a batch is the earliest landed (ties: earliest file).
-    Lines already emitted by an earlier batch are found by scanning the emitted
-    lines against the batch's lines (broadcast after a size check) and removed, and
-    the batch's new lines are stored under their batch, so a re-run batch rewrites
-    the same rows.
+    The first copy within a batch is the earliest landed (ties: earliest file). Hashes
+    say which lines an earlier batch may have emitted, so that whole lines of the history
+    are compared only where a hash occurs in both. The batch's new lines are stored under
+    their batch, so a re-run batch rewrites the same rows.
     """
     paths = StreamPaths(root)
     ensure_checkpoint_dir(spark)
     seen_path = paths.table("first_arrivals")
+    line_hash = F.xxhash64(*ORDER_LINE_COLUMNS).alias("line_hash")
     line_schema = ("order_id bigint, order_date string, product_id bigint, qty bigint, unit_price decimal(12,2), "
                    "user_id bigint, order_status string, file_date string, landed_at timestamp, batch_id bigint")
 
@@ -267,16 +267,13 @@ def stream_dedupe_lines(spark: SparkSession, landing_dir: str, root: str, days_p
         batch.persist()
         firsts = quality.dedupe_order_lines(batch)
         seen = _read_or_empty(spark, seen_path, line_schema).filter(F.col("batch_id") != batch_id)
-        # Probe the (large) emitted lines with the batch's (small) lines broadcast, so
-        # the emitted lines are scanned but never shuffled; then drop the repeats found.
-        batch_keys = firsts.select(*ORDER_LINE_COLUMNS)
-        seen_keys = seen.select(*ORDER_LINE_COLUMNS)
-        probe = broadcast_if_small(batch_keys)
-        found = seen_keys.join(probe, _null_safe_match(seen_keys, probe), "left_semi")
-        new = firsts.join(found, _null_safe_match(firsts, found), "left_anti")
-        _write_by_batch(new.select(*ORDER_LINE_COLUMNS, "file_date", "landed_at").checkpoint(eager=True), seen_path,
-                        batch_id)
-        batch.unpersist()
+        shared = (batch.select(line_hash).join(seen.select(line_hash), "line_hash", "left_semi")
+                  .distinct().checkpoint(eager=True))
+        if not shared.isEmpty():
+            repeats = join_lookup(seen.select(*ORDER_LINE_COLUMNS, line_hash), shared, "line_hash", "left_semi")
+            found = broadcast_if_small(repeats.select(*ORDER_LINE_COLUMNS))
+            new = new.join(found, _null_safe_match(new, found), "left_anti")
+        _write_by_batch(new.select(*ORDER_LINE_COLUMNS, "file_date", "landed_at"), seen_path, batch_id)
 
     query = run(spark, landing_dir, days_per_batch, process, paths, continuous_seconds)
     if continuous_seconds:

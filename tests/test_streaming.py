@@ -81,3 +81,14 @@ def test_stream_resumes_and_matches_batch(spark, source, tmp_path, name):
     if name == "clean":
         quarantine = spark.read.parquet(os.path.join(root, "quarantine")).collect()
         assert sorted(r.order_id for r in quarantine) == [6, 7]
+
+
+def test_dedupe_compares_only_repeated_lines_with_the_history(spark, source, tmp_path, monkeypatch):
+    compared = []
+    monkeypatch.setattr(landed_files, "broadcast_if_small", lambda df: compared.append(df.count()) or df)
+    landing, root = str(tmp_path / "landing"), str(tmp_path / "job")
+    land(spark, source, landing, ["20250301", "20250305"])
+    result = landed_files.stream_dedupe_lines(spark, landing, root)
+    # The second day repeats one line of the first and brings two new ones.
+    assert compared == [1]
+    assert sorted(r.order_id for r in result.collect()) == [1, 4, 5]
