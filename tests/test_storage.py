@@ -10,8 +10,8 @@ import pytest
 
 from fixtures import order, write_source
 from orderlake import jobs
-from orderlake.operators import graph, joins, models
-from orderlake.sources import csv, stored
+from orderlake.operators import cleaning, graph, joins, models
+from orderlake.sources import csv, stored, tables
 
 ORDERS = [
     order(1, "20250301", 1001, 1, "10.00", 7, "completed", "20250301"),
@@ -107,3 +107,21 @@ def test_folders_of_one_clean_table_replace_those_of_another(spark, tmp_path):
     for _ in range(2):
         stored.merge_clean_table(spark, source, target)
         assert sorted(r.order_id for r in stored.read_clean_table(spark, target).collect()) == [2, 4, 5, 6]
+
+
+@pytest.mark.parametrize("small_catalogue", [True, False])
+def test_lines_are_shuffled_to_folders_before_names_are_attached(spark, tmp_path, monkeypatch, small_catalogue):
+    monkeypatch.setattr(cleaning, "fits_broadcast", lambda df: small_catalogue)
+    source = write_source(spark, str(tmp_path), orders=[
+        order(1, "20250301", 1001, 1, "10.00", 7, "completed", "20250301"),
+        order(1, "20250301", 1001, 1, "10.00", 7, "completed", "20250301"),
+        order(2, "2025-03-01", 9999, 2, "5.00", None, "returned", "20250302"),
+        order(3, None, None, 1, "2.50", 8, None, "20250302"),
+        order(4, "2025-03-02", 1002, 1, "2.50", 8, "cancelled", "20250302")])
+    orders, products = tables.daily_orders(spark, source), tables.products(spark, source)
+    grouped = cleaning.clean_orders_by_folder(orders, products)
+    expected = cleaning.clean_orders(orders, products, keep=("file_date",))
+    assert grouped.columns == expected.columns
+    assert sorted(map(str, grouped.collect())) == sorted(map(str, expected.collect()))
+    plan = grouped._jdf.queryExecution().optimizedPlan().toString()
+    assert (plan.index("Join") < plan.index("RebalancePartitions")) == small_catalogue
