@@ -20,6 +20,7 @@ from orderlake.functions import (
     try_parse_order_date,
 )
 from orderlake.schemas import DAILY_ORDERS, ORDER_LINE_COLUMNS, TOTAL
+from orderlake.session import shuffle_tasks
 
 DAILY_COLUMNS = [f.name for f in DAILY_ORDERS.fields]
 # Hours after the end of its day by which a daily file is expected.
@@ -37,9 +38,12 @@ def validate_order_files(orders: DataFrame) -> DataFrame:
 
     One pass: rows are first grouped into distinct rows with their copy count (all
     nine columns, nulls equal), and every per-file figure is a copy-weighted sum over
-    the distinct rows, so the date text of each distinct row is parsed once.
+    the distinct rows, so the date text of each distinct row is parsed once. Rows are
+    shuffled before they are grouped, to as many tasks as their number asks for: hardly
+    any repeat, so grouping them in the scan would only fill its tasks' memory.
     """
-    distinct_rows = orders.groupBy(*DAILY_COLUMNS).agg(F.count(F.lit(1)).alias("copies"))
+    tasks = shuffle_tasks(orders.sparkSession, orders.count())
+    distinct_rows = orders.repartition(tasks, *DAILY_COLUMNS).groupBy(*DAILY_COLUMNS).agg(F.count(F.lit(1)).alias("copies"))
     parsed = try_parse_order_date("order_date")
     copies = F.col("copies")
 

@@ -9,8 +9,8 @@ from collections import Counter
 import pytest
 
 from fixtures import order, write_source
-from orderlake import jobs
-from orderlake.operators import cleaning, graph, joins, models
+from orderlake import jobs, session
+from orderlake.operators import cleaning, graph, joins, models, quality
 from orderlake.sources import csv, stored, tables
 
 ORDERS = [
@@ -125,3 +125,10 @@ def test_lines_are_shuffled_to_folders_before_names_are_attached(spark, tmp_path
     assert sorted(map(str, grouped.collect())) == sorted(map(str, expected.collect()))
     plan = grouped._jdf.queryExecution().optimizedPlan().toString()
     assert (plan.index("Join") < plan.index("RebalancePartitions")) == small_catalogue
+
+
+def test_file_validation_groups_rows_after_the_shuffle(spark, source, monkeypatch):
+    monkeypatch.setattr(session, "ROWS_PER_TASK", 0.25)  # 4 lines ask for 16 tasks, the session for 8
+    report = quality.validate_order_files(tables.daily_orders(spark, source))
+    assert "RepartitionByExpression" in (plan := report._jdf.queryExecution().optimizedPlan().toString()) and ", 16" in plan
+    assert {r.file_date: r.line_count for r in report.collect()} == {"20250301": 1, "20250302": 3}
