@@ -259,13 +259,12 @@ def stream_dedupe_lines(spark: SparkSession, landing_dir: str, root: str, days_p
     paths = StreamPaths(root)
     ensure_checkpoint_dir(spark)
     seen_path = paths.table("first_arrivals")
-    line_hash = F.xxhash64(*ORDER_LINE_COLUMNS).alias("line_hash")
     line_schema = ("order_id bigint, order_date string, product_id bigint, qty bigint, unit_price decimal(12,2), "
                    "user_id bigint, order_status string, file_date string, landed_at timestamp, batch_id bigint")
+    line_hash = F.xxhash64(*ORDER_LINE_COLUMNS).alias("line_hash")
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        batch.persist()
-        firsts = quality.dedupe_order_lines(batch)
+        new = quality.dedupe_order_lines(batch)
         seen = _read_or_empty(spark, seen_path, line_schema).filter(F.col("batch_id") != batch_id)
         shared = (batch.select(line_hash).join(seen.select(line_hash), "line_hash", "left_semi")
                   .distinct().checkpoint(eager=True))
