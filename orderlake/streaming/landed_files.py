@@ -120,9 +120,9 @@ def clean_batch(spark: SparkSession, batch: DataFrame, products: DataFrame, path
     accepted, rejected = split_by_file(batch)
     if not rejected.isEmpty():
         _write_by_batch(rejected, paths.table("quarantine"), batch_id)
-    clean = cleaning.clean_orders(accepted, products, keep=("file_date",), accepted=True)
-    stored.merge_by_file(clean, paths.table("clean_orders"))
-    return clean
+    stored.merge_by_file(cleaning.clean_orders_by_folder(accepted, products, accepted=True),
+                         paths.table("clean_orders"), grouped=True)
+    return cleaning.clean_orders(accepted, products, keep=("file_date",), accepted=True)
 
 
 def stream_clean_orders(spark: SparkSession, landing_dir: str, products: DataFrame, root: str,
