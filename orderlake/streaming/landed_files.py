@@ -12,6 +12,9 @@ is never split across micro-batches. Every write is keyed by the micro-batch id
 by source file): a batch that is re-run after a failure has the same id and the same
 files, so it replaces the rows it wrote before instead of adding copies, which
 together with the checkpoint gives exactly-once results.
+
+A batch's lines are read from the landed files each time, not cached: a pass reads only the
+columns that it needs, which costs less than storing all of them.
 """
 
 from __future__ import annotations
@@ -131,9 +134,7 @@ def stream_clean_orders(spark: SparkSession, landing_dir: str, products: DataFra
     paths = StreamPaths(root)
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        batch.persist()
         clean_batch(spark, batch, products, paths, batch_id)
-        batch.unpersist()
 
     query = run(spark, landing_dir, days_per_batch, process, paths, continuous_seconds)
     return query if continuous_seconds else stored.read_clean_table(spark, paths.table("clean_orders"))
@@ -153,13 +154,11 @@ def stream_daily_revenue(spark: SparkSession, landing_dir: str, products: DataFr
     report_path = paths.table("daily_revenue_report")
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        batch.persist()
         clean = clean_batch(spark, batch, products, paths, batch_id)
         touched = clean.filter(F.col("order_date").isNotNull())
         table = stored.read_clean_table(spark, paths.table("clean_orders"))
         lines = table.filter(stored.dates_filter(touched))
         stored.replace_report_rows(reports.daily_revenue(lines), report_path)
-        batch.unpersist()
 
     query = run(spark, landing_dir, days_per_batch, process, paths, continuous_seconds)
     if continuous_seconds:
@@ -187,10 +186,8 @@ def stream_late_line_alerts(spark: SparkSession, landing_dir: str, root: str, da
     alerts_path = paths.table("late_line_alerts")
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        batch.persist()
         accepted, _ = split_by_file(batch)
         _write_by_batch(late_alerts(accepted), alerts_path, batch_id)
-        batch.unpersist()
 
     query = run(spark, landing_dir, days_per_batch, process, paths, continuous_seconds)
     if continuous_seconds:
@@ -218,7 +215,6 @@ def stream_new_customers(spark: SparkSession, landing_dir: str, products: DataFr
     firsts_schema = "customer_id bigint, first_order_date date, first_seen_at timestamp, batch_id bigint"
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        batch.persist()
         accepted, _ = split_by_file(batch)
         clean = cleaning.clean_orders(accepted, products, keep=("file_date", "landed_at"), accepted=True)
         firsts = (clean.filter(F.col("customer_id").isNotNull() & F.col("order_date").isNotNull())
@@ -236,7 +232,6 @@ def stream_new_customers(spark: SparkSession, landing_dir: str, products: DataFr
          .partitionBy("batch_id").parquet(events_path))
         _write_by_batch(firsts, firsts_path, batch_id)
         firsts.unpersist()
-        batch.unpersist()
 
     query = run(spark, landing_dir, days_per_batch, process, paths, continuous_seconds)
     if continuous_seconds:
@@ -287,7 +282,7 @@ def stream_product_performance(spark: SparkSession, landing_dir: str, products:
     """Keep per-product sales statistics current as files land (every product, no top-N cut).
 
     Additive parts (units, net revenue, returned units) are stored per batch and
-    catalogue group; distinct orders are stored as (group, order id) pairs per batch.
+    catalogue group; orders are stored as (group, order id) pairs per batch.
     The statistics are the sums over files and the distinct count over the pairs.
     """
     paths = StreamPaths(root)
@@ -296,18 +291,15 @@ def stream_product_performance(spark: SparkSession, landing_dir: str, products:
     group = ["product_id", "product_name", "category"]
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        batch.persist()
         accepted, _ = split_by_file(batch)
         clean = cleaning.clean_orders(accepted, products, accepted=True)
-        joined = reports.catalogue_lines(clean, products).persist()
+        joined = reports.catalogue_lines(clean, products)
         parts = (joined.groupBy(*group)
                  .agg(F.sum("quantity").alias("units"), sum_net().alias("net_revenue"),
                       F.sum(F.when(F.col("is_returned"), F.col("quantity")).otherwise(F.lit(0))).alias("returned_units")))
         _write_by_batch(parts, parts_path, batch_id)
-        _write_by_batch(joined.filter(F.col("order_id").isNotNull()).select(*group, "order_id").distinct(),
-                        orders_path, batch_id)
-        joined.unpersist()
-        batch.unpersist()
+        # An order seldom holds a product twice, so repeated pairs are left to the final count.
+        _write_by_batch(joined.filter(F.col("order_id").isNotNull()).select(*group, "order_id"), orders_path, batch_id)
 
     query = run(spark, landing_dir, days_per_batch, process, paths, continuous_seconds)
     if continuous_seconds:

@@ -92,3 +92,22 @@ def test_dedupe_compares_only_repeated_lines_with_the_history(spark, source, tmp
     # The second day repeats one line of the first and brings two new ones.
     assert compared == [1]
     assert sorted(r.order_id for r in result.collect()) == [1, 4, 5]
+
+
+@pytest.mark.parametrize("name", ["alerts", "products"])
+def test_batches_are_read_from_the_landed_files_not_cached(spark, source, tmp_path, monkeypatch, name):
+    landing, root = str(tmp_path / "landing"), str(tmp_path / "job")
+    land(spark, source, landing, ["20250301", "20250305"])
+    cached = []
+    write = landed_files._write_by_batch
+
+    def record(rows, path, batch_id):
+        cached.append("InMemoryRelation" in rows._jdf.queryExecution().withCachedData().toString())
+        write(rows, path, batch_id)
+
+    monkeypatch.setattr(landed_files, "_write_by_batch", record)
+    if name == "alerts":
+        landed_files.stream_late_line_alerts(spark, landing, root)
+    else:
+        landed_files.stream_product_performance(spark, landing, tables.products(spark, source), root)
+    assert cached and not any(cached)
