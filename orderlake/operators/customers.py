@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from orderlake.functions import day_diff, month_offset, month_start, percent, sum_net_or_zero
 from orderlake.operators.ranking import global_positions, tile_of
 from orderlake.schemas import TOTAL
-from orderlake.session import ensure_checkpoint_dir
+from orderlake.session import ensure_checkpoint_dir, shuffle_tasks
 
 # Days without an order line after which a new line counts as a reactivation.
 REACTIVATION_GAP_DAYS = 90
@@ -41,8 +41,14 @@ def customer_cohorts(clean: DataFrame) -> DataFrame:
 
 
 def customer_lifetime_summary(clean: DataFrame) -> DataFrame:
-    """Per customer: first/last date, orders, lines, units, net revenue, returns, active months."""
-    return (clean.filter(F.col("customer_id").isNotNull())
+    """Per customer: first/last date, orders, lines, units, net revenue, returns, active months.
+
+    Lines are shuffled once, by customer. Two distinct counts would copy every line for each of
+    them and shuffle the copies twice, so the months, few per customer, are collected as a set.
+    """
+    lines = (clean.filter(F.col("customer_id").isNotNull())
+             .select("customer_id", "order_id", "order_date", "quantity", "order_total", "is_returned"))
+    return (lines.repartition(shuffle_tasks(clean.sparkSession, lines.count()), "customer_id")
             .groupBy("customer_id")
             .agg(F.min("order_date").alias("first_order_date"),
                  F.max("order_date").alias("last_order_date"),
@@ -51,7 +57,7 @@ def customer_lifetime_summary(clean: DataFrame) -> DataFrame:
                  F.coalesce(F.sum("quantity"), F.lit(0)).cast("bigint").alias("units"),
                  sum_net_or_zero().alias("net_revenue"),
                  F.count_if(F.col("is_returned")).alias("returned_lines"),
-                 F.count_distinct(month_start("order_date")).alias("active_months")))
+                 F.size(F.collect_set(month_start("order_date"))).cast("bigint").alias("active_months")))
 
 
 def daily_new_vs_returning_customers(clean: DataFrame) -> DataFrame:

@@ -11,6 +11,8 @@ from pyspark.sql import functions as F
 from fixtures import order, write_source
 from orderlake import jobs
 from orderlake.functions import percent, try_parse_order_date
+from orderlake.operators import customers
+from orderlake.schemas import CLEAN_ORDERS
 
 
 def rows(df):
@@ -29,6 +31,19 @@ def test_date_text_forms(spark):
     assert got == [day, day, day, None, None, None, None, None, None]
 
 
+def test_customer_summary_shuffles_lines_once(spark):
+    day = dt.date(2024, 3, 31)
+    lines = [(1, 7, 1, "Tee", "Apparel", 2, D("10.00"), day, False, "completed"),
+             (1, 7, 2, "Mug", "Home", 1, D("3.00"), dt.date(2024, 4, 1), True, "returned"),
+             (None, 7, 2, "Mug", "Home", None, None, None, False, None),
+             (2, 8, 1, "Tee", "Apparel", None, None, None, False, None)]
+    summary = customers.customer_lifetime_summary(spark.createDataFrame(lines, CLEAN_ORDERS))
+    plan = summary._jdf.queryExecution().sparkPlan().toString()
+    assert "Expand" not in plan
+    assert summary._jdf.queryExecution().executedPlan().toString().count("Exchange hashpartitioning") == 1
+    assert sorted(rows(summary)) == [(7, day, dt.date(2024, 4, 1), 1, 3, 3, D("10.00"), 1, 2), (8, None, None, 1, 1, 0, D("0.00"), 0, 0)]
+
+
 def test_percent_rounds_half_away_from_zero(spark):
     got = spark.range(1).select(percent(F.lit(23), F.lit(160)), percent(F.lit(1), F.lit(8)),
                                 percent(F.lit(-1), F.lit(8)), percent(F.lit(5), F.lit(0))).first()
