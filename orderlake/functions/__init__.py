@@ -8,6 +8,7 @@ from orderlake.functions.dates import (
     is_malformed_order_date,
     month_offset,
     month_start,
+    names_file_day,
     parse_order_date_strict,
     to_date,
     try_parse_order_date,
@@ -26,6 +27,6 @@ from orderlake.functions.status import (
 __all__ = [
     "KNOWN_STATUSES", "compact", "compact_to_iso", "day_diff", "file_day", "is_cancelled_exact", "is_completed_exact",
     "is_malformed_order_date", "is_returned_any_case", "is_returned_exact", "line_total", "month_offset",
-    "month_start", "net_amount", "normalised", "parse_order_date_strict", "percent", "round_money",
-    "sum_net", "sum_net_or_zero", "to_date", "try_parse_order_date", "try_parse_run_date",
+    "month_start", "names_file_day", "net_amount", "normalised", "parse_order_date_strict", "percent",
+    "round_money", "sum_net", "sum_net_or_zero", "to_date", "try_parse_order_date", "try_parse_run_date",
 ]

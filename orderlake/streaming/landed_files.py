@@ -24,7 +24,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from orderlake.functions import day_diff, is_malformed_order_date, percent, sum_net
+from orderlake.functions import day_diff, is_malformed_order_date, names_file_day, percent, sum_net
 from orderlake.operators import cleaning, quality, reports
 from orderlake.operators.joins import broadcast_if_small, join_lookup
 from orderlake.schemas import DAILY_ORDERS, ORDER_LINE_COLUMNS, TOTAL
@@ -172,7 +172,8 @@ def stream_daily_revenue(spark: SparkSession, landing_dir: str, products: DataFr
 
 def late_alerts(accepted: DataFrame, days: int = LATE_ALERT_DAYS) -> DataFrame:
     """Lines dated more than ``days`` days before the day of their file (all statuses)."""
-    lines = quality.dated_lines(accepted)
+    # Nearly all lines name their file's day: they are left out before any date is parsed.
+    lines = quality.dated_lines(accepted.filter(~names_file_day("order_date", "file_date")))
     late = day_diff("file_day", "day")
     return (lines.filter(late > days)
             .select("order_id", "product_id", "user_id", "order_status", F.col("day").alias("order_date"),

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from fixtures import order, write_source
 from orderlake import jobs
-from orderlake.functions import percent, try_parse_order_date
+from orderlake.functions import names_file_day, percent, try_parse_order_date
 from orderlake.operators import customers
 from orderlake.schemas import CLEAN_ORDERS
 
@@ -31,6 +31,13 @@ def test_date_text_forms(spark):
     assert got == [day, day, day, None, None, None, None, None, None]
 
 
+def test_date_text_that_names_the_day_of_its_file(spark):
+    texts = ["20240309", "2024-03-09", "2024-03-09 10:00:00", None, "x", "20240308", "2024-03-10", "2024-03-10 00:00:00"]
+    df = spark.createDataFrame([(text, "20240309") for text in texts], "order_date string, file_date string")
+    got = [r[0] for r in df.select(names_file_day("order_date", "file_date")).collect()]
+    assert got == [True, True, True, False, False, False, False, False]
+
+
 def test_customer_summary_shuffles_lines_once(spark):
     day = dt.date(2024, 3, 31)
     lines = [(1, 7, 1, "Tee", "Apparel", 2, D("10.00"), day, False, "completed"),
